@@ -192,12 +192,14 @@ def resolve_player_team(throws: DataFrame, pulls: DataFrame, stints: DataFrame,
     slugs = team_slugs(summaries)
     return (best.join(slugs, ["game_id", "team_season_id"], "left")
             .select("game_id", "player_id",
-                    F.coalesce(F.col("slug"), F.col("team_season_id").cast("string")).alias("team")))
+                    F.coalesce(F.col("slug"), F.col("team_season_id").cast("string")).alias("team"),
+                    "team_season_id"))
 
 
 def player_box_score(throws: DataFrame, pulls: DataFrame, stints: DataFrame,
                      blocks: DataFrame, summaries: DataFrame) -> DataFrame:
-    """29 zero-filled counts per player and game, with the player's team slug.
+    """29 zero-filled counts per player and game, with the player's team slug
+    (and its team-season id as a last column).
 
     Rows: every player credited by any part. Goals add callahans; yards and
     hang time are rounded half to even to integers.
@@ -224,4 +226,4 @@ def player_box_score(throws: DataFrame, pulls: DataFrame, stints: DataFrame,
         "player_id", "_pid").withColumnRenamed("game_id", "_gid")
     cond = (box["game_id"] == team["_gid"]) & box["player_id"].eqNullSafe(team["_pid"])
     return (box.join(team, cond, "left")
-            .select("game_id", "team", "player_id", *BOX_COLUMNS))
+            .select("game_id", "team", "player_id", *BOX_COLUMNS, "team_season_id"))

@@ -176,14 +176,17 @@ def mart_team_game_stats(team_rows: DataFrame, player_mart: DataFrame, stints: D
                     "hucks_completed", "hucks_attempted", "yards_thrown")]))
     point_type = (stints.groupBy("game_id", "team_id", "point_id")
                   .agg(F.bool_or(F.col("line_type") == "O").alias("o"),
-                       F.bool_or(F.col("line_type") == "D").alias("d")))
+                       F.bool_or(F.col("line_type") == "D").alias("d"),
+                       F.bool_or("is_stint_scoring").alias("won")))
     points = (point_type.groupBy("game_id", "team_id")
-              .agg(_n(F.col("o")).alias("o_points"), _n(F.col("d")).alias("d_points")))
+              .agg(_n(F.col("o")).alias("o_points"), _n(F.col("d")).alias("d_points"),
+                   _n(F.col("o") & F.col("won")).alias("o_point_scores"),
+                   _n(F.col("d") & F.col("won")).alias("d_point_scores")))
     poss = (throws.groupBy("game_id", "possession_id")
             .agg(F.min_by("offense_team_id", "sequence_id").alias("team_id"),
                  F.min_by("point_id", "sequence_id").alias("point_id"),
                  F.bool_or("is_assist").alias("scored")))
-    poss = poss.join(point_type, ["game_id", "team_id", "point_id"], "left")
+    poss = poss.join(point_type.drop("won"), ["game_id", "team_id", "point_id"], "left")
     conv = (poss.groupBy("game_id", "team_id")
             .agg(_n(F.col("o")).alias("o_possessions"),
                  _n(F.col("o") & F.col("scored")).alias("o_scores"),
@@ -207,4 +210,6 @@ def mart_team_game_stats(team_rows: DataFrame, player_mart: DataFrame, stints: D
         rate("throwaways", "attempts").alias("turnover_rate"),
         "drops", "hucks_completed", "hucks_attempted", "yards_thrown",
         F.coalesce("o_possessions", F.lit(0)).alias("o_possessions"),
-        F.coalesce("d_possessions", F.lit(0)).alias("d_possessions"))
+        F.coalesce("d_possessions", F.lit(0)).alias("d_possessions"),
+        F.coalesce("o_point_scores", F.lit(0)).alias("o_point_scores"),
+        F.coalesce("d_point_scores", F.lit(0)).alias("d_point_scores"))

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from functools import cached_property
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from huckline.operators import boxscore, facts, marts
@@ -18,11 +19,23 @@ from huckline.session import apply_pipeline_conf
 
 
 class GamePipeline:
-    """Everything derived from ``game_events`` and ``game_summaries``."""
+    """Everything derived from ``game_events`` and ``game_summaries``.
 
-    def __init__(self, game_events: DataFrame, game_summaries: DataFrame):
+    With ``share=True`` the annotated timeline and the throw facts, which
+    every fact table and box score reads several times, are persisted
+    (memory, spilling to disk). A lost executor only means its blocks are
+    rebuilt from lineage. Identical plans share one cache entry, so jobs over
+    the same tables reuse it.
+    """
+
+    def __init__(self, game_events: DataFrame, game_summaries: DataFrame,
+                 share: bool = True):
         self.game_events = game_events
         self.game_summaries = game_summaries
+        self.share = share
+
+    def _shared(self, df: DataFrame) -> DataFrame:
+        return df.persist(StorageLevel.MEMORY_AND_DISK) if self.share else df
 
     @classmethod
     def from_root(cls, spark: SparkSession, root: str) -> "GamePipeline":
@@ -46,11 +59,13 @@ class GamePipeline:
     @cached_property
     def timeline(self) -> GameTimeline:
         """Timeline of games with a current document and a current summary."""
-        return GameTimeline(self.docs, self.summaries)
+        tl = GameTimeline(self.docs, self.summaries)
+        tl.annotated = self._shared(tl.annotated)
+        return tl
 
     @cached_property
     def throws_full(self) -> DataFrame:
-        return facts.throw_facts_full(self.timeline)
+        return self._shared(facts.throw_facts_full(self.timeline))
 
     @cached_property
     def throws(self) -> DataFrame:
