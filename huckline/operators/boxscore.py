@@ -28,6 +28,12 @@ def _n(cond: Column) -> Column:
     return F.count_if(F.coalesce(cond, F.lit(False)))
 
 
+def _exact_sum(x: Column) -> Column:
+    """Sum of two-place yard values as decimals, so the result (and its later
+    rounding) cannot depend on the order partitions are added in."""
+    return F.coalesce(F.sum(x.cast("decimal(12,2)")), F.lit(0)).cast("double")
+
+
 def player_throw_totals(throws: DataFrame) -> DataFrame:
     """Thrower and receiver counts per game and player; null ids are skipped."""
     c = F.col
@@ -43,14 +49,14 @@ def player_throw_totals(throws: DataFrame) -> DataFrame:
                        _n(c("is_callahan")).alias("callahans_thrown"),
                        _n(c("is_huck")).alias("hucks_attempted"),
                        _n(c("is_huck") & c("is_completion")).alias("hucks_completed"),
-                       F.sum(F.when(c("is_completion"), c("yards_thrown")).otherwise(0.0))
+                       _exact_sum(F.when(c("is_completion"), c("yards_thrown")))
                         .alias("yards_thrown")))
     as_receiver = (throws.where(c("receiver_id").isNotNull())
                    .groupBy("game_id", c("receiver_id").alias("player_id"))
                    .agg(_n(c("is_completion")).alias("catches"),
                         _n(c("is_completion") & c("is_assist")).alias("goals"),
                         _n(c("is_drop")).alias("drops"),
-                        F.sum(F.when(c("is_completion"), c("yards_received")).otherwise(0.0))
+                        _exact_sum(F.when(c("is_completion"), c("yards_received")))
                          .alias("yards_received")))
     joined = as_thrower.join(as_receiver, ["game_id", "player_id"], "full")
     counts = ["completions", "assists", "hockey_assists", "throw_attempts", "throwaways",
@@ -204,10 +210,19 @@ def player_box_score(throws: DataFrame, pulls: DataFrame, stints: DataFrame,
     Rows: every player credited by any part. Goals add callahans; yards and
     hang time are rounded half to even to integers.
     """
+    # A pull without a puller credits nobody, but a timed one still leaves its
+    # hang time on a null-player row, as the league's own sheet does.
+    pull_parts = player_pull_totals(pulls).withColumnsRenamed(
+        {"puller_id": "player_id", "hangtime_ms": "recorded_pulls_hangtime"})
+    no_puller = F.col("player_id").isNull()
+    pull_parts = pull_parts.where(~no_puller | (F.col("recorded_pulls") > 0)).select(
+        "game_id", "player_id",
+        *[F.when(no_puller, F.lit(0)).otherwise(F.col(c)).cast("long").alias(c)
+          for c in ("pulls", "ob_pulls", "recorded_pulls")],
+        "recorded_pulls_hangtime")
     parts = [
         player_throw_totals(throws),
-        player_pull_totals(pulls).withColumnsRenamed(
-            {"puller_id": "player_id", "hangtime_ms": "recorded_pulls_hangtime"}),
+        pull_parts,
         player_block_totals(blocks).withColumn("goals", F.col("callahans")),
         player_points_played(stints),
         player_opportunities(throws, stints),

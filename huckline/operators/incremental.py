@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from huckline.functions.columns import game_date, game_season, latest_per_key
+from huckline.session import checkpoint_root
 
 
 def _date(d: dt.date | str) -> Column:
@@ -69,6 +70,18 @@ def missing_games(schedule: DataFrame, loaded_ids: DataFrame, start: dt.date | s
     return sched.subtract(loaded_ids.select("game_id").distinct())
 
 
+def _materialized(df: DataFrame) -> DataFrame:
+    """Pins a (small) key set before the table it was computed from changes.
+
+    A reliable checkpoint in the session's checkpoint folder, which is shared
+    storage on a cluster, so the keys survive the loss of an executor.
+    """
+    root = checkpoint_root(df.sparkSession)
+    if not df.sparkSession.sparkContext.getCheckpointDir():
+        df.sparkSession.sparkContext.setCheckpointDir(root)
+    return df.checkpoint(eager=True)
+
+
 def _read_or_none(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame | None:
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
@@ -93,12 +106,14 @@ def write_skip_existing(df: DataFrame, target: str, keys: Sequence[str],
         writer.parquet(target)
         return new_keys
     if not override:
-        fresh = df.join(existing.select(*keys).distinct(), list(keys), "left_anti")
-        writer = fresh.write.mode("append")
+        fresh_keys = _materialized(
+            df.select(*keys).distinct().join(existing.select(*keys).distinct(), list(keys),
+                                             "left_anti"))
+        writer = df.join(fresh_keys, list(keys), "left_semi").write.mode("append")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(target)
-        return fresh.select(*keys).distinct()
+        return fresh_keys
     merged = existing.join(new_keys, list(keys), "left_anti").unionByName(df)
     stage = target.rstrip("/") + "__next"
     writer = merged.write.mode("overwrite")
@@ -116,15 +131,17 @@ def append_absent_games(df: DataFrame, target: str, key: str = "game_id") -> Dat
     if existing is None:
         df.write.mode("overwrite").parquet(target)
         return df.select(key).distinct()
-    fresh = df.join(existing.select(key).distinct(), key, "left_anti")
-    fresh.write.mode("append").parquet(target)
-    return fresh.select(key).distinct()
+    fresh_ids = _materialized(
+        df.select(key).distinct().join(existing.select(key).distinct(), key, "left_anti"))
+    df.join(fresh_ids, key, "left_semi").write.mode("append").parquet(target)
+    return fresh_ids
 
 
-def append_new_games(source: DataFrame, target: str, as_of: dt.date | str,
+def append_new_games(source: DataFrame, target: str, as_of: dt.date | str | None,
                      key: str = "game_id") -> DataFrame:
     """The first run (no target) loads every game. Later runs take games of
-    seasons from ``year(as_of)`` on that the target lacks entirely; a stored
+    seasons from ``year(as_of)`` on (every season when ``as_of`` is None) that
+    the target lacks entirely; a stored
     game is never updated. Returns the appended game ids.
     """
     spark = source.sparkSession
@@ -132,12 +149,13 @@ def append_new_games(source: DataFrame, target: str, as_of: dt.date | str,
     if existing is None:
         source.write.mode("overwrite").parquet(target)
         return source.select(key).distinct()
-    year = dt.date.fromisoformat(str(as_of)).year
-    current = source.where(game_season(key) >= year)
-    fresh = current.join(existing.select(key).distinct(), key, "left_anti")
-    fresh.write.mode("append").parquet(target)
-    return spark.read.parquet(target).join(existing.select(key).distinct(), key, "left_anti") \
-        .select(key).distinct()
+    current = source
+    if as_of is not None:
+        current = source.where(game_season(key) >= dt.date.fromisoformat(str(as_of)).year)
+    fresh_ids = _materialized(
+        current.select(key).distinct().join(existing.select(key).distinct(), key, "left_anti"))
+    current.join(fresh_ids, key, "left_semi").write.mode("append").parquet(target)
+    return fresh_ids
 
 
 def replace_by_key(source: DataFrame, target: DataFrame, keys: Sequence[str]) -> DataFrame:

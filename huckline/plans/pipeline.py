@@ -12,7 +12,7 @@ from functools import cached_property
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
-from huckline.operators import boxscore, facts, marts
+from huckline.operators import boxscore, facts, marts, seasons
 from huckline.operators.timeline import GameTimeline
 from huckline.sources.tables import current_documents, current_summaries, read_table
 from huckline.session import apply_pipeline_conf
@@ -23,9 +23,9 @@ class GamePipeline:
 
     With ``share=True`` the annotated timeline and the throw facts, which
     every fact table and box score reads several times, are persisted
-    (memory, spilling to disk). A lost executor only means its blocks are
-    rebuilt from lineage. Identical plans share one cache entry, so jobs over
-    the same tables reuse it.
+    (serialized in memory, spilling to disk) until :meth:`release`. A lost
+    executor only means its blocks are rebuilt from lineage. Identical plans
+    share one cache entry, so later jobs over the same tables reuse it.
     """
 
     def __init__(self, game_events: DataFrame, game_summaries: DataFrame,
@@ -33,15 +33,26 @@ class GamePipeline:
         self.game_events = game_events
         self.game_summaries = game_summaries
         self.share = share
+        self._persisted: list[DataFrame] = []
 
     def _shared(self, df: DataFrame) -> DataFrame:
-        return df.persist(StorageLevel.MEMORY_AND_DISK) if self.share else df
+        if not self.share:
+            return df
+        df = df.persist(StorageLevel.MEMORY_AND_DISK)
+        self._persisted.append(df)
+        return df
+
+    def release(self) -> None:
+        """Drops the cached intermediates of this pipeline."""
+        for df in self._persisted:
+            df.unpersist()
+        self._persisted.clear()
 
     @classmethod
-    def from_root(cls, spark: SparkSession, root: str) -> "GamePipeline":
+    def from_root(cls, spark: SparkSession, root: str, share: bool = True) -> "GamePipeline":
         apply_pipeline_conf(spark)
         return cls(read_table(spark, root, "game_events"),
-                   read_table(spark, root, "game_summaries"))
+                   read_table(spark, root, "game_summaries"), share)
 
     @cached_property
     def docs(self) -> DataFrame:
@@ -104,3 +115,18 @@ class GamePipeline:
     def team_mart(self) -> DataFrame:
         return marts.mart_team_game_stats(self.team_rows, self.player_mart, self.stints,
                                           self.throws_full)
+
+    @cached_property
+    def slugs(self) -> DataFrame:
+        """(game_id, team_season_id, slug) of both sides of every current summary."""
+        return boxscore.team_slugs(self.summaries)
+
+    @cached_property
+    def season_stats(self) -> DataFrame:
+        """Season lines per player (with the team slug in ``team``)."""
+        return seasons.player_season_stats(self.player_mart, self.slugs)
+
+    @cached_property
+    def team_stats(self) -> DataFrame:
+        """Season lines per team-season (with the team slug in ``team``)."""
+        return seasons.team_season_stats(self.team_mart, self.slugs)

@@ -25,6 +25,14 @@ RECOMMENDED_CONF = {
     "spark.sql.requireAllClusterKeysForCoPartition": "false",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
 }
+# Bounds on the status data the driver keeps for finished work; plans of the
+# timeline are large, and a long-lived session runs many of them.
+STATUS_RETENTION = {
+    "spark.sql.ui.retainedExecutions": "50",
+    "spark.ui.retainedJobs": "200",
+    "spark.ui.retainedStages": "400",
+    "spark.ui.retainedTasks": "20000",
+}
 
 
 def build_session(master: str | None = None, app_name: str = "huckline",
@@ -34,7 +42,7 @@ def build_session(master: str | None = None, app_name: str = "huckline",
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    for key, value in RECOMMENDED_CONF.items():
+    for key, value in {**RECOMMENDED_CONF, **STATUS_RETENTION}.items():
         builder = builder.config(key, value)
     builder = builder.config("spark.ui.enabled", "false")
     if shuffle_partitions:
