@@ -17,7 +17,7 @@ def spark():
     session = build_session(
         master="local[4]", app_name="huckline-tests", shuffle_partitions=4,
         extra={"spark.checkpoint.dir": scratch,
-               "spark.driver.memory": "4g",
+               "spark.driver.memory": "8g", "spark.ui.showConsoleProgress": "false",
                "spark.sql.warehouse.dir": os.path.join(scratch, "warehouse")})
     session.sparkContext.setLogLevel("ERROR")
     session.sparkContext.setCheckpointDir(scratch)
