@@ -65,12 +65,17 @@ class GamePipeline:
     @cached_property
     def logs_only(self) -> GameTimeline:
         """Timeline of every current document, summary or not."""
-        return GameTimeline(self.docs)
+        tl = GameTimeline(self.docs)
+        tl.segmented = self._shared(tl.segmented)
+        return tl
 
     @cached_property
     def timeline(self) -> GameTimeline:
         """Timeline of games with a current document and a current summary."""
         tl = GameTimeline(self.docs, self.summaries)
+        # The segmented logs feed both the point pairing and the per-point
+        # annotation; sharing them keeps one plan from segmenting twice.
+        tl.segmented = self._shared(tl.segmented)
         tl.annotated = self._shared(tl.annotated)
         return tl
 
