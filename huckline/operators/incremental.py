@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from huckline.functions.columns import game_date, game_season, latest_per_key
 from huckline.session import checkpoint_root
+from huckline.sources.lake import path_exists
 
 
 def _date(d: dt.date | str) -> Column:
@@ -70,7 +71,7 @@ def missing_games(schedule: DataFrame, loaded_ids: DataFrame, start: dt.date | s
     return sched.subtract(loaded_ids.select("game_id").distinct())
 
 
-def _materialized(df: DataFrame) -> DataFrame:
+def materialized(df: DataFrame) -> DataFrame:
     """Pins a (small) key set before the table it was computed from changes.
 
     A reliable checkpoint in the session's checkpoint folder, which is shared
@@ -83,10 +84,7 @@ def _materialized(df: DataFrame) -> DataFrame:
 
 
 def _read_or_none(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame | None:
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    if not p.getFileSystem(conf).exists(p):
+    if not path_exists(spark, path):
         return None
     return spark.read.format(fmt).load(path)
 
@@ -106,7 +104,7 @@ def write_skip_existing(df: DataFrame, target: str, keys: Sequence[str],
         writer.parquet(target)
         return new_keys
     if not override:
-        fresh_keys = _materialized(
+        fresh_keys = materialized(
             df.select(*keys).distinct().join(existing.select(*keys).distinct(), list(keys),
                                              "left_anti"))
         writer = df.join(fresh_keys, list(keys), "left_semi").write.mode("append")
@@ -131,7 +129,7 @@ def append_absent_games(df: DataFrame, target: str, key: str = "game_id") -> Dat
     if existing is None:
         df.write.mode("overwrite").parquet(target)
         return df.select(key).distinct()
-    fresh_ids = _materialized(
+    fresh_ids = materialized(
         df.select(key).distinct().join(existing.select(key).distinct(), key, "left_anti"))
     df.join(fresh_ids, key, "left_semi").write.mode("append").parquet(target)
     return fresh_ids
@@ -152,7 +150,7 @@ def append_new_games(source: DataFrame, target: str, as_of: dt.date | str | None
     current = source
     if as_of is not None:
         current = source.where(game_season(key) >= dt.date.fromisoformat(str(as_of)).year)
-    fresh_ids = _materialized(
+    fresh_ids = materialized(
         current.select(key).distinct().join(existing.select(key).distinct(), key, "left_anti"))
     current.join(fresh_ids, key, "left_semi").write.mode("append").parquet(target)
     return fresh_ids

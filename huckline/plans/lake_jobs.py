@@ -25,7 +25,7 @@ from huckline.plans.pipeline import GamePipeline
 from huckline.plans.season_jobs import PLAYER_SEASON_COLUMNS, TEAM_SEASON_COLUMNS
 from huckline.session import fresh_workspace
 from huckline.sources import payloads
-from huckline.sources.lake import (_path_exists, list_lake_games, read_partitioned,
+from huckline.sources.lake import (path_exists, list_lake_games, read_partitioned,
                                    write_partitioned)
 from huckline.sources.tables import read_table
 
@@ -122,7 +122,7 @@ def refresh_recent_games_job(spark: SparkSession, root: str, as_of: dt.date | st
         stored = read_partitioned(spark, lake, "games")
         if stored is not None:
             ready = ready.join(stored.select("game_id").distinct(), "game_id", "left_anti")
-    todo = incremental._materialized(ready.distinct())
+    todo = incremental.materialized(ready.distinct())
     if todo.isEmpty():
         return todo
     sub = GamePipeline(p.game_events.join(todo, "game_id", "left_semi"), p.game_summaries,
@@ -136,7 +136,7 @@ def refresh_recent_games_job(spark: SparkSession, root: str, as_of: dt.date | st
 
 def archive_dates(spark: SparkSession, archive: str) -> DataFrame:
     """Game dates already in the raw archive (empty when there is none)."""
-    if not _path_exists(spark, archive):
+    if not path_exists(spark, archive):
         return spark.createDataFrame([], "game_date date")
     return spark.read.parquet(archive).select("game_date").distinct()
 
@@ -152,7 +152,7 @@ def refresh_since_high_water_job(spark: SparkSession, root: str, as_of: dt.date
     """Final games that started after the archive's latest date and before
     ``as_of``; their raw documents are archived, which advances the mark."""
     archive = archive or f"{fresh_workspace(spark, 'archive')}/game_events"
-    chosen = incremental._materialized(incremental.select_since_high_water(
+    chosen = incremental.materialized(incremental.select_since_high_water(
         read_table(spark, root, "season_games"), archive_dates(spark, archive), as_of))
     docs = read_table(spark, root, "game_events").join(chosen.select("game_id"), "game_id",
                                                        "left_semi")
@@ -240,7 +240,7 @@ def load_player_profiles_job(spark: SparkSession, root: str,
     target = target or f"{fresh_workspace(spark, 'warehouse')}/player_profiles"
     latest = payloads.latest_profiles(read_table(spark, root, "player_pages"))
     rows = latest.select(*payloads.PROFILE_COLUMNS, "fetched_at")
-    if _path_exists(spark, target):
+    if path_exists(spark, target):
         current = spark.read.parquet(target)
     else:
         current = spark.createDataFrame([], rows.schema)

@@ -13,12 +13,11 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from huckline.functions.columns import latest_per_key
 from huckline.operators import incremental, models, quality
 from huckline.operators.marts import MART_PLAYER_COLUMNS
 from huckline.plans.pipeline import GamePipeline
 from huckline.session import fresh_workspace
-from huckline.sources.lake import _path_exists
+from huckline.sources.lake import path_exists
 from huckline.sources.tables import current_summaries, latest_stat_lines, read_table
 
 
@@ -109,7 +108,7 @@ def upsert_by_key_job(spark: SparkSession, root: str, target: str | None = None)
     (a fresh table when not given); returns the table after the run."""
     target = target or f"{fresh_workspace(spark, 'warehouse')}/schedule"
     updates = read_table(spark, root, "season_games").select(*SCHEDULE_KEYED_COLUMNS)
-    if _path_exists(spark, target):
+    if path_exists(spark, target):
         current = spark.read.parquet(target)
     else:
         current = spark.createDataFrame([], updates.schema)
@@ -132,7 +131,7 @@ def replace_by_key_job(spark: SparkSession, root: str, as_of: dt.date | str | No
     """
     target = target or f"{fresh_workspace(spark, 'warehouse')}/teams"
     teams = read_table(spark, root, "season_teams").select(*TEAM_KEYED_COLUMNS)
-    if _path_exists(spark, target):
+    if path_exists(spark, target):
         stored = spark.read.parquet(target)
     else:
         stored = _replace_table(spark, teams, target)
@@ -178,7 +177,7 @@ def load_legacy_player_stats_job(spark: SparkSession, root: str,
     key_ok = F.col("ext_player_id").isNotNull() & F.col("game_id").isNotNull()
     flat.where(~key_ok).write.mode("append").parquet(f"{target}__rejected")
     rows = flat.where(key_ok).select(*LEGACY_COLUMNS)
-    if _path_exists(spark, target):
+    if path_exists(spark, target):
         current = spark.read.parquet(target)
     else:
         current = spark.createDataFrame([], rows.schema)
@@ -230,6 +229,3 @@ def check_box_invariants_job(spark: SparkSession, root: str) -> DataFrame:
     p = GamePipeline.from_root(spark, root)
     return quality.check_box_invariants(p.box, p.stints)
 
-
-def latest_schedule(season_games: DataFrame) -> DataFrame:
-    return latest_per_key(season_games, ["gameID"], [F.col("updateTimestamp").desc_nulls_last()])

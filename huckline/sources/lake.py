@@ -31,7 +31,7 @@ def with_partition_columns(df: DataFrame, game_col: str = "game_id") -> DataFram
                            "month": game_month(game_col)})
 
 
-def _path_exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     p = jvm.org.apache.hadoop.fs.Path(path)
@@ -46,7 +46,7 @@ def read_partitioned(spark: SparkSession, root: str, entity: str, fmt: str = "pa
     """
     _check_format(fmt)
     path = f"{root.rstrip('/')}/{entity}"
-    if not _path_exists(spark, path):
+    if not path_exists(spark, path):
         return None
     reader = spark.read.option("basePath", path)
     if schema is not None:
