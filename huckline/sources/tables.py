@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,19 +20,46 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
+def _resolves(df: DataFrame, column: str) -> bool:
+    try:
+        df.select(column).schema
+        return True
+    except AnalysisException:
+        return False
+
+
 def current_documents(game_events: DataFrame) -> DataFrame:
-    """The current event document of every game.
+    """The current event document of every game, partitioned by ``game_id``.
 
     Per ``game_id`` the landing with the latest ``fetched_at``; a tie goes to
     the landing with more events in both logs, then in either (such landings
     are identical). Only the latest landing is current, so identical copies of
     a document count once.
+
+    When the landings are read from files, the winner is chosen on a narrow
+    projection (id, fetch time, log lengths read from one leaf, and the file
+    position as a landing id), and only the winning documents are then read
+    whole: a game landed thousands of times never has its documents sorted,
+    buffered or shuffled.
     """
-    n_total = F.size("homeEvents") + F.size("awayEvents")
-    n_home = F.size("homeEvents")
-    return latest_per_key(
-        game_events, ["game_id"],
-        [F.col("fetched_at").desc(), n_total.desc(), n_home.desc()])
+    n_home = F.size("homeEvents.type")
+    n_away = F.size("awayEvents.type")
+    if not _resolves(game_events, "_metadata.row_index"):
+        return latest_per_key(
+            game_events, ["game_id"],
+            [F.col("fetched_at").desc(), (n_home + n_away).desc(), n_home.desc()]
+        ).repartition("game_id")
+    landing = [F.col("_metadata.file_path").alias("_file"),
+               F.col("_metadata.row_index").alias("_row")]
+    keys = game_events.select("game_id", "fetched_at", n_home.alias("_nh"),
+                              n_away.alias("_na"), *landing)
+    winners = latest_per_key(
+        keys, ["game_id"],
+        [F.col("fetched_at").desc(), (F.col("_nh") + F.col("_na")).desc(), F.col("_nh").desc(),
+         F.col("_file"), F.col("_row")]).select("game_id", "_file", "_row")
+    docs = game_events.select("*", *landing).join(winners, ["game_id", "_file", "_row"],
+                                                  "left_semi")
+    return docs.drop("_file", "_row").repartition("game_id")
 
 
 def current_summaries(game_summaries: DataFrame) -> DataFrame:
