@@ -43,11 +43,9 @@ def player_season_stats(player_mart: DataFrame, slugs: DataFrame) -> DataFrame:
                   F.sum("attempts").alias("attempts"),
                   F.sum("hucks_completed").alias("hucks_completed"),
                   F.sum("hucks_attempted").alias("hucks_attempted")))
-    cond = (lines["season"] == team["season"]) & lines["player_id"].eqNullSafe(team["player_id"])
     out = lines.join(team.withColumnsRenamed({"season": "_s", "player_id": "_p"}),
                      (lines["season"] == F.col("_s")) & lines["player_id"].eqNullSafe(F.col("_p")),
                      "left")
-    del cond
     return out.select(
         "season", "player_id", "team", "gp", "goals", "assists", "completions", "turnovers",
         "blocks", _pct(F.col("completions"), F.col("attempts")).alias("completion_pct"),
