@@ -12,6 +12,7 @@ cannot be skewed by it. Results are the same with or without the setting.
 from __future__ import annotations
 
 import os
+import shutil
 import tempfile
 import uuid
 
@@ -81,8 +82,24 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def fresh_workspace(spark: SparkSession, name: str) -> str:
-    """A new folder under the checkpoint root, unique to this run."""
-    path = f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.replace("file:", ""), exist_ok=True)
-    return path
+    """The path of a new folder under the checkpoint root, unique to this run.
+
+    Whatever Spark writes there makes the folder, wherever the root lies.
+    """
+    return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def share_package(spark: SparkSession) -> None:
+    """Sends this package to the Python workers, once for each application.
+
+    Operators that run Python inside tasks need it where it is not installed.
+    """
+    context = spark.sparkContext
+    if context.applicationId not in _shared_with:
+        source = os.path.dirname(os.path.abspath(__file__))
+        packed = os.path.join(tempfile.mkdtemp(prefix="huckline-"), "huckline")
+        context.addPyFile(shutil.make_archive(packed, "zip", os.path.dirname(source), os.path.basename(source)))
+        _shared_with.add(context.applicationId)
+
+
+_shared_with: set[str] = set()
