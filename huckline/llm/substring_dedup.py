@@ -25,7 +25,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from huckline.llm.text import as_bytes, keyed, map_texts, mixed, read_table, same_document, window_hashes, word_hashes, written
+from huckline.llm.text import as_bytes, key_columns, keyed, map_texts, mixed, read_table, same_document, window_hashes, word_hashes, written
 
 WINDOW = 35
 WORD = re.compile(rb"[^\x20\x09-\x0D]+")
@@ -174,15 +174,16 @@ def remove_repeats(documents: DataFrame, window: int = WINDOW, bucket_bytes: int
     the same words also start at another place of the corpus, this document
     included. All copies are removed.
 
-    Returns doc_id, text_key, text, n_words, n_removed and kept_sha256 (of the words
-    left, one space between them). A document without repeats keeps its text as it
+    Returns the columns of ``documents``, its text replaced, and after them n_words,
+    n_removed and kept_sha256 (of the words left, one space between them), which
+    replace columns of those names. A document without repeats keeps its text as it
     is; of others, what stood between two removed passages is joined by a space.
     Null texts stay null and have no words. Repeated rows of 35 words or more are
     repeats of each other. ``bucket_bytes`` is the amount of text whose hashes meet
     in one task.
     """
     block = (window + 1) // 2
-    documents = keyed(documents)
+    whole, documents = documents.drop("n_words", "n_removed", "kept_sha256"), keyed(documents)
     size = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     n_buckets = 1 + size // bucket_bytes
     hits = anchor_hits(documents.where("text IS NOT NULL"), block, n_buckets)
@@ -198,12 +199,16 @@ def remove_repeats(documents: DataFrame, window: int = WINDOW, bucket_bytes: int
                     text, words, removed = without_words(text, np.frombuffer(runs, np.uint32).reshape(-1, 2).astype(np.int64), window)
                 rows.append((text, n, removed, hashlib.sha256(b" ".join(words)).hexdigest()))
             text, n_words, n_removed, digest = zip(*rows)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), batch.column("text_key"), pa.array(text, pa.binary()).cast(pa.string()), pa.array(n_words, pa.int64()), pa.array(n_removed, pa.int64()), pa.array(digest)],
-                ["doc_id", "text_key", "text", "n_words", "n_removed", "kept_sha256"])
-
-    joined = documents.join(repeats, same_document(documents, repeats), "left").select(documents["doc_id"], documents["text_key"], "text", "runs")
-    return map_texts(joined, work, "doc_id long, text_key long, text string, n_words long, n_removed long, kept_sha256 string")
+            yield pa.RecordBatch.from_arrays([batch.column("row"), pa.array(text, pa.binary()).cast(pa.string()), pa.array(n_words, pa.int64()), pa.array(n_removed, pa.int64()), pa.array(digest)],
+                                             ["row", "text", "n_words", "n_removed", "kept_sha256"])
+
+    # All columns but the text travel as one, whatever they are called.
+    names = whole.columns
+    rest = [F.col(f"`{x}`") for x in whole.columns if x != "text"]
+    whole = whole.select(F.struct(*rest).alias("row"), *(x.alias(name) for x, name in zip(key_columns(), ("doc_id", "text_key"))), F.col("text").cast("string").alias("text"))
+    joined = whole.join(repeats, same_document(whole, repeats), "left").select("row", "text", "runs")
+    cleaned = map_texts(joined, work, f"row {joined.schema['row'].dataType.simpleString()}, text string, n_words long, n_removed long, kept_sha256 string")
+    return cleaned.select(*("text" if x == "text" else F.col("row").getField(x).alias(x) for x in names), "n_words", "n_removed", "kept_sha256")
 
 
 def corpus_without_repeats(spark: SparkSession, folder: str) -> DataFrame:

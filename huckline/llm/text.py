@@ -9,7 +9,7 @@ from contextlib import contextmanager
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from huckline.session import fresh_workspace, share_package
@@ -21,16 +21,21 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def key_columns() -> tuple[Column, Column]:
+    """doc_id and the hash of the text, which together name a document."""
+    return F.col("doc_id").cast("long"), F.xxhash64(F.col("text").cast("string"))
+
+
 def keyed(documents: DataFrame) -> DataFrame:
     """doc_id, text and text_key, the hash that tells rows of one doc_id apart.
 
     Rows equal in both are copies of each other and get the same result.
     """
-    return documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"),
-                            F.xxhash64("text").alias("text_key"))
+    doc_id, text_key = key_columns()
+    return documents.select(doc_id.alias("doc_id"), F.col("text").cast("string").alias("text"), text_key.alias("text_key"))
 
 
-def same_document(left: DataFrame, right: DataFrame):
+def same_document(left: DataFrame, right: DataFrame) -> Column:
     """Join condition on doc_id and text_key that also matches null ids."""
     return left["doc_id"].eqNullSafe(right["doc_id"]) & (left["text_key"] == right["text_key"])
 
