@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -41,7 +42,7 @@ class WordClasses(dict):
         return found
 
     def of(self, words: list[bytes]) -> np.ndarray:
-        return np.fromiter((self[x[-3:]] for x in words), np.int16, len(words))
+        return np.fromiter(map(self.__getitem__, [x[-3:] for x in words]), np.int16, len(words))
 
 
 class Network(NamedTuple):
@@ -64,10 +65,15 @@ class Network(NamedTuple):
         return len(self.state)
 
     def gates(self, classes: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, ...]:
-        h, given, kept = self.hidden, self.inputs[classes], state @ self.state
-        both = 1 / (1 + np.exp(-(given[:, : 2 * h] + kept[:, : 2 * h])))
+        h, given, kept = self.hidden, self.inputs.take(classes, axis=0), state @ self.state
+        both = given[:, : 2 * h] + kept[:, : 2 * h]
+        np.exp(np.negative(both, out=both), out=both)
+        both += 1
+        np.reciprocal(both, out=both)
         reset, update = both[:, :h], both[:, h:]
-        return reset, update, np.tanh(given[:, 2 * h:] + reset * kept[:, 2 * h:]), kept[:, 2 * h:]
+        candidate = reset * kept[:, 2 * h:]
+        candidate += given[:, 2 * h:]
+        return reset, update, np.tanh(candidate, out=candidate), kept[:, 2 * h:]
 
     def step(self, classes: np.ndarray, state: np.ndarray) -> np.ndarray:
         _, update, candidate, _ = self.gates(classes, state)
@@ -75,9 +81,15 @@ class Network(NamedTuple):
 
     def log_odds(self, states: np.ndarray, targets: np.ndarray) -> np.ndarray:
         """Natural log probability of the target classes."""
-        logits = states @ self.output + self.bias
-        top = logits.max(axis=1)
-        return logits[np.arange(len(targets)), targets] - top - np.log(np.exp(logits - top[:, None]).sum(axis=1))
+        logits = self.logits(states)
+        wanted = logits[np.arange(len(targets)), targets]
+        return wanted - np.log(np.exp(logits, out=logits) @ np.ones(logits.shape[1], logits.dtype))
+
+    def logits(self, states: np.ndarray) -> np.ndarray:
+        """Less the highest value that any state could give, so that their exponentials stay finite."""
+        logits = states @ self.output
+        logits += self.bias - (np.abs(self.output).sum(axis=0) + self.bias).max()
+        return logits
 
     def gradients(self, classes: list[np.ndarray], targets: list[np.ndarray], state: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
         """Of the mean loss over one window, and the state after it.
@@ -91,8 +103,8 @@ class Network(NamedTuple):
             state = candidate + update * (before - candidate)
             kept.append((x, before, reset, update, candidate, gated, state))
         states, wanted = np.concatenate([x[-1] for x in kept]), np.concatenate(targets)
-        errors = states @ self.output + self.bias
-        errors = np.exp(errors - errors.max(axis=1, keepdims=True))
+        errors = self.logits(states)
+        np.exp(errors, out=errors)
         errors /= errors.sum(axis=1, keepdims=True)
         errors[np.arange(len(wanted)), wanted] -= 1
         errors /= len(wanted)
@@ -107,8 +119,10 @@ class Network(NamedTuple):
             through = np.concatenate([slope[:, : 2 * h], to_candidate * reset], axis=1)
             later = own * update + through @ self.state.T
             slopes.append((x, slope, before.T @ through))
-        inputs = np.zeros_like(self.inputs)
-        np.add.at(inputs, np.concatenate([x for x, _, _ in slopes]), np.concatenate([x for _, x, _ in slopes]))
+        read = np.concatenate([x for x, _, _ in slopes])
+        order, inputs = np.argsort(read, kind="stable"), np.zeros_like(self.inputs)
+        present, first = np.unique(read[order], return_index=True)
+        inputs[present] = np.add.reduceat(np.concatenate([x for _, x, _ in slopes])[order], first)
         return [inputs, sum(x for _, _, x in slopes), states.T @ errors, errors.sum(axis=0)], state
 
 
@@ -172,18 +186,54 @@ def train(network: Network, texts: list[np.ndarray], rate: float, window: int =
     return Network(*weights)
 
 
-def class_codes(batches: Iterator[pa.RecordBatch], at_once: int) -> Iterator[tuple[list[pa.RecordBatch], list[np.ndarray]]]:
-    """Batches with their texts as classes, an end after each, in groups of about ``at_once`` tokens."""
-    classes, group, codes, size = WordClasses(), [], [], 0
+class Words(NamedTuple):
+    """A slice of rows with the lower-cased words of all its texts, and where each text's words end."""
+
+    batch: pa.RecordBatch
+    words: list[bytes]
+    ends: np.ndarray
+
+
+def read_words(batches: Iterator[pa.RecordBatch]) -> Iterator[Words]:
     for batch in batches:
-        group.append(batch)
-        codes += [np.append(classes.of(x.lower().split()) if x else np.empty(0, np.int16), np.int16(END)) for x in as_bytes(batch)]
-        size += sum(map(len, codes[-len(batch):]))
+        texts = [x.lower().split() if x else [] for x in as_bytes(batch)]
+        yield Words(batch, [*chain.from_iterable(texts)], np.cumsum([*map(len, texts)]))
+
+
+def class_codes(slices: Iterator[Words], at_once: int) -> Iterator[list[np.ndarray]]:
+    """The texts as classes, an end after each, in groups of about ``at_once`` tokens."""
+    classes, codes, size = WordClasses(), [], 0
+    for _, words, ends in slices:
+        found = np.insert(classes.of(words), ends, np.int16(END))
+        codes += np.split(found, ends[:-1] + np.arange(1, len(ends)))
+        size += len(found)
         if size >= at_once:
-            yield group, codes
-            group, codes, size = [], [], 0
-    if group:
-        yield group, codes
+            yield codes
+            codes, size = [], 0
+    if codes:
+        yield codes
+
+
+class Lookup:
+    """Values of sorted 64-bit keys that are spread evenly, as hashes are.
+
+    The upper bits lead to the few keys that share them, so no search is needed.
+    """
+
+    def __init__(self, keys: np.ndarray, values: np.ndarray, bits: int = 20):
+        self.keys, self.values, self.shift = np.append(keys, 0), np.append(values, 0.0), np.uint64(64 - bits)
+        upper = (keys >> self.shift).astype(np.int64)
+        self.first = np.append(0, np.bincount(upper, minlength=1 << bits).cumsum())
+        self.longest = int(np.diff(self.first).max())
+
+    def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each key's value, or 0, and whether it is there."""
+        upper = (keys >> self.shift).astype(np.int64)
+        first, places = self.first[upper], np.full(len(keys), -1)
+        for k in range(self.longest):
+            at = np.minimum(first + k, len(self.keys) - 2)
+            places = np.where(self.keys[at] == keys, at, places)
+        return self.values[places], places >= 0
 
 
 def count_words(texts: DataFrame, most: int = 400_000) -> DataFrame:
@@ -196,9 +246,8 @@ def count_words(texts: DataFrame, most: int = 400_000) -> DataFrame:
             words = [*counts]
             return pa.RecordBatch.from_arrays([pa.array(word_hashes(words).view(np.int64)), pa.array(classes.of(words)), pa.array(counts.values(), pa.int64())], ["word", "class", "n"])
 
-        for batch in batches:
-            for text in as_bytes(batch):
-                counts.update(text.lower().split() if text else ())
+        for _, words, _ in read_words(batches):
+            counts.update(words)
             if len(counts) > most:
                 yield rows()
                 counts.clear()
@@ -214,7 +263,7 @@ def train_network(texts: DataFrame, network: Network, rounds: int = 1) -> Networ
 
         def work(batches: Iterator[pa.RecordBatch], rate: float = 0.02 / (1 + 2 * k)) -> Iterator[pa.RecordBatch]:
             learned, seen = Network(*shared.value), 0
-            for _, codes in class_codes(batches, at_once=2_000_000):
+            for codes in class_codes(read_words(batches), at_once=2_000_000):
                 learned = train(learned, codes, rate)
                 seen += sum(map(len, codes))
             if seen:
@@ -254,35 +303,34 @@ def score_documents(documents: DataFrame, is_held_out: Column, frequent: int = 2
     network = train_network(training, Network.fresh(sizes / sizes.sum()))
 
     top = counts.orderBy(F.desc("n"), "word").limit(frequent).select("word", "n").toArrow()
-    order = np.argsort(top.column("word").to_numpy())
-    shared = documents.sparkSession.sparkContext.broadcast((tuple(network), top.column("word").to_numpy()[order], np.log10(top.column("n").to_numpy()[order] + 1.0), np.log10(sizes)))
+    words = top.column("word").to_numpy().view(np.uint64)
+    order = np.argsort(words)
+    shared = documents.sparkSession.sparkContext.broadcast((tuple(network), words[order], np.log10(top.column("n").to_numpy()[order] + 1.0), np.log10(sizes)))
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         weights, words, logs, sizes = shared.value
-        network, part, n = Network(*weights), TaskContext.get().partitionId() << 33, 0
-
-        def looked_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            """The batches without texts once their words have been looked up."""
-            for batch in batches:
-                rows = []
-                for text in as_bytes(batch):
-                    hashes = word_hashes(text.lower().split() if text else []).view(np.int64)
-                    at = np.minimum(np.searchsorted(words, hashes), max(len(words) - 1, 0))
-                    known = words[at] == hashes if len(words) else np.zeros(len(hashes), bool)
-                    rows.append((int(known.sum()), float(logs[at[known]].sum()), hashes[~known]))
-                found.append(rows)
-                yield batch
-
-        found: list[list] = []
-        for group, codes in class_codes(looked_up(batches), at_once=4_000_000):
+        network, table, group = Network(*weights), Lookup(words, logs), []
+        row = TaskContext.get().partitionId() << 33
+
+        def looked_up(slices: Iterator[Words]) -> Iterator[Words]:
+            """Hands the slices on and keeps what the frequent words add up to in each text."""
+            for x in slices:
+                hashes, starts = word_hashes(x.words), np.append(0, x.ends[:-1])
+                values, known = table.find(hashes)
+                rare = pa.ListArray.from_arrays(pa.array(np.append(0, (~known).cumsum())[np.append(0, x.ends)], pa.int32()), pa.array(hashes[~known].view(np.int64)))
+                # A text's sum is a difference of running sums, of whole numbers so that it is exact.
+                sums = lambda y: np.append(0, y.cumsum())[x.ends] - np.append(0, y.cumsum())[starts]
+                group.append((x.batch.column("doc_id"), x.batch.column("held_out"), pa.array(sums(known)), pa.array(sums(np.rint(values * 2**32).astype(np.int64)) / 2**32), rare))
+                yield x
+
+        for codes in class_codes(looked_up(read_words(batches)), at_once=4_000_000):
             by_class = log_probabilities(network, codes) / np.log(10) - [sizes[x].sum() for x in codes]
-            known, logged, rare = zip(*(x for rows in found for x in rows))
+            doc_id, is_held_out, known, logged, rare = map(pa.concat_arrays, zip(*group))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(part + n + np.arange(len(codes))), pa.concat_arrays([x.column("doc_id") for x in group]), pa.concat_arrays([x.column("held_out") for x in group]),
-                 pa.array([*map(len, codes)], pa.int64()), pa.array(known, pa.int64()), pa.array(logged, pa.float64()), pa.array(by_class), pa.array(rare, pa.list_(pa.int64()))],
+                [pa.array(row + np.arange(len(codes))), doc_id, is_held_out, pa.array([*map(len, codes)], pa.int64()), known, logged, pa.array(by_class), rare],
                 ["row", "doc_id", "held_out", "n_tokens", "known", "logged", "by_class", "rare"])
-            n += len(codes)
-            found.clear()
+            row += len(codes)
+            group.clear()
 
     scored = written(map_texts(documents, work, "row long, doc_id long, held_out boolean, n_tokens long, known long, logged double, by_class double, rare array<long>"), "scored")
     # A word without a count adds log10(0 + 1) = 0, so an inner join is enough.
