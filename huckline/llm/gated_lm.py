@@ -161,18 +161,21 @@ def log_probabilities(network: Network, texts: list[np.ndarray], at_once: int =
     return out
 
 
-def train(network: Network, texts: list[np.ndarray], rate: float, window: int = 24, every: int = 4, longest: int = 960, lanes_at_once: int = 256) -> Network:
+def train(network: Network, texts: list[np.ndarray], rate: float, window: int = 24, every: int = 4, longest: int = 960, lanes_at_once: int = 256, least_lanes: int = 8) -> Network:
     """One pass over the texts. All windows carry the state on; every ``every``-th also gives gradients.
 
-    Texts are cut every ``longest`` tokens so that they can be read side by side.
+    Texts are cut every ``longest`` tokens so that they can be read side by side,
+    up to ``lanes_at_once``. Few texts are read in narrower groups, for more updates.
     """
     texts = [x[k: k + longest] for x in texts for k in range(0, len(x), longest)]
     np.random.default_rng(len(texts)).shuffle(texts)
+    lanes_at_once = max(least_lanes, min(lanes_at_once, len(texts) // 16))
     weights = [x.copy() for x in network]
-    squares = [np.full_like(x, 1e-6) for x in weights]
+    squares, updates = [np.zeros_like(x) for x in weights], 0
     for start in range(0, len(texts), lanes_at_once):
         lanes, turn = Lanes(texts[start: start + lanes_at_once]), start // lanes_at_once
         state = np.zeros((len(lanes.lengths), network.hidden), np.float32)
+        now_rate = rate * (1 - 0.9 * start / len(texts))  # smaller steps towards the end of the pass
         for k, t in enumerate(range(0, lanes.steps, window)):
             pairs, now = [lanes.at(x) for x in range(t, min(t + window, lanes.steps))], Network(*weights)
             if (k + turn) % every:
@@ -180,9 +183,11 @@ def train(network: Network, texts: list[np.ndarray], rate: float, window: int =
                     state = now.step(before, state[: len(before)])
                 continue
             slopes, state = now.gradients(*zip(*pairs), state)
+            updates += 1
+            seen = 1 - 0.95**updates  # the running means start at zero
             for x, slope, square in zip(weights, slopes, squares):
                 square += 0.05 * (slope**2 - square)
-                x -= rate * slope / (np.sqrt(square) + 1e-4)
+                x -= now_rate * slope / (np.sqrt(square / seen) + 1e-4)
     return Network(*weights)
 
 
@@ -221,7 +226,7 @@ class Lookup:
     """
 
     def __init__(self, keys: np.ndarray, values: np.ndarray, bits: int = 20):
-        self.keys, self.values, self.shift = np.append(keys, 0), np.append(values, 0.0), np.uint64(64 - bits)
+        self.keys, self.values, self.shift = np.append(keys, np.uint64(0)), np.append(values, 0.0), np.uint64(64 - bits)
         upper = (keys >> self.shift).astype(np.int64)
         self.first = np.append(0, np.bincount(upper, minlength=1 << bits).cumsum())
         self.longest = int(np.diff(self.first).max())
@@ -236,7 +241,7 @@ class Lookup:
         return self.values[places], places >= 0
 
 
-def count_words(texts: DataFrame, most: int = 400_000) -> DataFrame:
+def count_words(texts: DataFrame, most: int = 250_000) -> DataFrame:
     """(word, class, n) over all texts; a word is its 64-bit hash. Added up in the task before it is shuffled."""
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -278,7 +283,7 @@ def train_network(texts: DataFrame, network: Network, rounds: int = 1) -> Networ
     return network
 
 
-def score_documents(documents: DataFrame, is_held_out: Column, frequent: int = 200_000) -> DataFrame:
+def score_documents(documents: DataFrame, is_held_out: Column, rounds: int = 1, frequent: int = 200_000) -> DataFrame:
     """Log10 probability of every whole document, beside that of plain word counts.
 
     Learns from the rows for which ``is_held_out`` is false. Returns doc_id,
@@ -286,7 +291,8 @@ def score_documents(documents: DataFrame, is_held_out: Column, frequent: int = 2
     (counts plus one, over all words alike) and score (the model's). A null or empty
     text is its end alone; repeated rows are scored each.
 
-    The ``frequent`` commonest words' counts are sent to all tasks; the other words
+    The network takes ``rounds`` passes over the training texts; a corpus of few
+    documents may need more than one. The ``frequent`` commonest words' counts are sent to all tasks; the other words
     of each document meet their counts in a join.
     """
     documents = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"), is_held_out.alias("held_out"))
@@ -300,7 +306,7 @@ def score_documents(documents: DataFrame, is_held_out: Column, frequent: int = 2
     n_tokens, n_words = map(int, totals.sum(axis=0))
     # Each class keeps room for one word that was never met, as the plain counts do.
     sizes = totals.sum(axis=1) + 1
-    network = train_network(training, Network.fresh(sizes / sizes.sum()))
+    network = train_network(training, Network.fresh(sizes / sizes.sum()), rounds)
 
     top = counts.orderBy(F.desc("n"), "word").limit(frequent).select("word", "n").toArrow()
     words = top.column("word").to_numpy().view(np.uint64)
@@ -323,7 +329,7 @@ def score_documents(documents: DataFrame, is_held_out: Column, frequent: int = 2
                 group.append((x.batch.column("doc_id"), x.batch.column("held_out"), pa.array(sums(known)), pa.array(sums(np.rint(values * 2**32).astype(np.int64)) / 2**32), rare))
                 yield x
 
-        for codes in class_codes(looked_up(read_words(batches)), at_once=4_000_000):
+        for codes in class_codes(looked_up(read_words(batches)), at_once=2_500_000):
             by_class = log_probabilities(network, codes) / np.log(10) - [sizes[x].sum() for x in codes]
             doc_id, is_held_out, known, logged, rare = map(pa.concat_arrays, zip(*group))
             yield pa.RecordBatch.from_arrays(
