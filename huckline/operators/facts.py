@@ -89,7 +89,7 @@ def throw_facts_full(tl: GameTimeline) -> DataFrame:
         completion.alias("is_completion"),
         t.isin(C.THROWAWAY, C.CALLAHAN_THROWN).alias("is_throwaway"),
         (t == C.DROP).alias("is_drop"),
-        (F.col("has_defender") | (t == C.CALLAHAN_THROWN)).alias("is_block"),
+        ((F.col("has_defender") & F.col("defender_id").isNotNull()) | (t == C.CALLAHAN_THROWN)).alias("is_block"),
         (t == C.CALLAHAN_THROWN).alias("is_interception"),
         (t == C.GOAL).alias("is_assist"),
         (F.col("is_huck") & ~t.isin(C.CALLAHAN_THROWN, C.STALL)).alias("is_huck"),

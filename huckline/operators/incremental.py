@@ -8,6 +8,7 @@ joins; nothing is collected to the driver.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -113,12 +114,14 @@ def write_skip_existing(df: DataFrame, target: str, keys: Sequence[str],
         writer.parquet(target)
         return fresh_keys
     merged = existing.join(new_keys, list(keys), "left_anti").unionByName(df)
-    stage = target.rstrip("/") + "__next"
-    writer = merged.write.mode("overwrite")
+    stage = f"{target.rstrip('/')}__next-{uuid.uuid4().hex[:12]}"
+    merged.write.parquet(stage)
+    writer = spark.read.schema(merged.schema).parquet(stage).write.mode("overwrite")
+    # All partitions are replaced, also those that have no rows any more.
+    writer = writer.option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(stage)
-    spark.read.parquet(stage).write.mode("overwrite").parquet(target)
+    writer.parquet(target)
     return new_keys
 
 

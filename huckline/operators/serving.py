@@ -351,11 +351,10 @@ def throws_near(throw_ends: DataFrame, probes: DataFrame, radius: float = 5.0) -
     of side ``radius``; each probe is copied to its 3 x 3 neighbourhood, so any
     throw within the radius shares a cell key with one copy, and the exact
     distance test runs only on those candidates. One row per probe and throw
-    type with at least two near throws.
+    type with at least two near throws; throws without a type form a group.
     """
     cell = F.lit(float(radius))
-    ends = throw_ends.where(F.col("end_x").isNotNull() & F.col("end_y").isNotNull()
-                            & F.col("throw_type").isNotNull()).select(
+    ends = throw_ends.where(F.col("end_x").isNotNull() & F.col("end_y").isNotNull()).select(
         "end_x", "end_y", "throw_type", "is_completion",
         F.floor(F.col("end_x") / cell).alias("cx"), F.floor(F.col("end_y") / cell).alias("cy"))
     offsets = F.array(*[F.lit(o) for o in (-1, 0, 1)])

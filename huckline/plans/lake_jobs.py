@@ -38,6 +38,7 @@ FACT_TABLES = {
     "games": TEAM_ROW_COLUMNS,
 }
 REPORTS = "_reports"
+PROCESSED = "processed_games"
 
 
 def _team_rows_keyed(p: GamePipeline) -> DataFrame:
@@ -46,19 +47,24 @@ def _team_rows_keyed(p: GamePipeline) -> DataFrame:
 
 
 def write_facts(p: GamePipeline, lake: str) -> None:
-    """Writes the five fact tables of every game in ``p`` to ``lake`` and the
-    unknown event codes found in their documents to the lake's report folder."""
+    """Writes the five fact tables of every processable game in ``p`` to ``lake``.
+
+    The unknown event codes found in their documents go to the lake's report
+    folder, and so does, last, the list of the games processed.
+    """
+    games = incremental.materialized(processable_games(p).distinct())
     frames = {
         "throws": p.throws,
         "pulls": p.pulls.select(PULL_COLUMNS),
         "point_lineups": p.stints.select(STINT_COLUMNS),
         "blocks": p.blocks.select(BLOCK_COLUMNS),
-        "games": _team_rows_keyed(p),
+        "games": _team_rows_keyed(p).join(games, "game_id", "left_semi"),
     }
     for entity, df in frames.items():
-        write_partitioned(df, lake, entity)
+        write_partitioned(df, lake, entity, games=games)
     unknown = quality.unknown_event_codes(log_events(p.docs))
-    write_partitioned(unknown, f"{lake}/{REPORTS}", "unknown_event_codes")
+    write_partitioned(unknown, f"{lake}/{REPORTS}", "unknown_event_codes", games=p.docs)
+    write_partitioned(games, f"{lake}/{REPORTS}", PROCESSED)
 
 
 def fact_counts(spark: SparkSession, lake: str, games: DataFrame) -> DataFrame:
@@ -93,7 +99,8 @@ def process_games_job(spark: SparkSession, root: str, lake: str | None = None,
     p = GamePipeline.from_root(spark, root)
     if game_ids is not None:
         chosen = game_ids.select("game_id").distinct()
-        p = GamePipeline(p.game_events.join(chosen, "game_id", "left_semi"), p.game_summaries)
+        p = GamePipeline(p.game_events.join(chosen, "game_id", "left_semi"),
+                         p.game_summaries.join(chosen, "game_id", "left_semi"))
     p.share = True
     try:
         write_facts(p, lake)
@@ -119,14 +126,14 @@ def refresh_recent_games_job(spark: SparkSession, root: str, as_of: dt.date | st
     p = GamePipeline.from_root(spark, root)
     ready = processable_games(p).join(window, "game_id", "left_semi")
     if not override:
-        stored = read_partitioned(spark, lake, "games")
+        stored = read_partitioned(spark, f"{lake}/{REPORTS}", PROCESSED)
         if stored is not None:
             ready = ready.join(stored.select("game_id").distinct(), "game_id", "left_anti")
     todo = incremental.materialized(ready.distinct())
     if todo.isEmpty():
         return todo
-    sub = GamePipeline(p.game_events.join(todo, "game_id", "left_semi"), p.game_summaries,
-                       share=True)
+    sub = GamePipeline(p.game_events.join(todo, "game_id", "left_semi"),
+                       p.game_summaries.join(todo, "game_id", "left_semi"), share=True)
     try:
         write_facts(sub, lake)
     finally:
@@ -185,9 +192,10 @@ def archive_raw_payloads_job(spark: SparkSession, root: str,
 
 
 def list_lake_games_job(spark: SparkSession, root: str, lake: str | None = None) -> DataFrame:
-    """Ids of the games in the event lake, after archiving the landed documents."""
-    lake = lake or fresh_workspace(spark, "archive")
-    archive_raw(read_table(spark, root, "game_events"), f"{lake}/game_events")
+    """Ids of the games in the event lake; without one, the landed documents are archived first."""
+    if lake is None:
+        lake = fresh_workspace(spark, "archive")
+        archive_raw(read_table(spark, root, "game_events"), f"{lake}/game_events")
     return list_lake_games(spark, lake, "game_events")
 
 

@@ -55,29 +55,38 @@ def read_partitioned(spark: SparkSession, root: str, entity: str, fmt: str = "pa
     spark.conf.set("spark.sql.sources.partitionColumnTypeInference.enabled", "false")
     try:
         df = reader.format(fmt).load(path)
+        if "game_id" in df.columns:  # see write_partitioned: the mark of an emptied month
+            df = df.where(F.col("game_id").isNotNull())
         return df.withColumn("season", F.col("season").cast("int"))
     finally:
         spark.conf.set("spark.sql.sources.partitionColumnTypeInference.enabled", prev)
 
 
 def write_partitioned(df: DataFrame, root: str, entity: str, fmt: str = "parquet",
-                      game_col: str = "game_id") -> str:
-    """Writes rows under season/month; games in ``df`` replace their old rows.
+                      games: DataFrame | None = None) -> str:
+    """Writes rows under season/month; the given games replace their old rows.
 
-    Returns the entity's path.
+    ``games`` names every game that was processed, so that one without rows any
+    more loses its old ones; by default it is the games in ``df``. A month left
+    without rows keeps one whose game is null, since only months with rows are
+    overwritten; readers skip it. Returns the entity's path.
     """
     _check_format(fmt)
     spark = df.sparkSession
     path = f"{root.rstrip('/')}/{entity}"
-    new = with_partition_columns(df, game_col)
+    new = with_partition_columns(df)
+    games = (df if games is None else games).select("game_id").distinct()
     existing = read_partitioned(spark, root, entity, fmt, schema=new.schema)
     if existing is None:
         (new.write.mode("overwrite").partitionBy("season", "month").format(fmt).save(path))
         return path
-    touched = new.select("season", "month").distinct()
+    touched = with_partition_columns(games).select("season", "month").distinct()
     kept = (existing.join(F.broadcast(touched), ["season", "month"], "left_semi")
-            .join(new.select(game_col).distinct(), game_col, "left_anti"))
+            .join(games, "game_id", "left_anti"))
     merged = kept.unionByName(new)
+    stored = existing.select("season", "month").distinct().join(touched, ["season", "month"], "left_semi")
+    emptied = stored.join(merged.select("season", "month").distinct(), ["season", "month"], "left_anti")
+    merged = merged.unionByName(emptied, allowMissingColumns=True)
     stage = f"{root.rstrip('/')}/_staging/{entity}-{uuid.uuid4().hex[:12]}"
     merged.write.mode("overwrite").partitionBy("season", "month").format(fmt).save(stage)
     staged = spark.read.schema(new.schema).format(fmt).load(stage)

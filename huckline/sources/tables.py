@@ -56,9 +56,9 @@ def current_documents(game_events: DataFrame) -> DataFrame:
     winners = latest_per_key(
         keys, ["game_id"],
         [F.col("fetched_at").desc(), (F.col("_nh") + F.col("_na")).desc(), F.col("_nh").desc(),
-         F.col("_file"), F.col("_row")]).select("game_id", "_file", "_row")
-    docs = game_events.select("*", *landing).join(winners, ["game_id", "_file", "_row"],
-                                                  "left_semi")
+         F.col("_file"), F.col("_row")]).select("_file", "_row")
+    # By file and row alone, so that a game landed thousands of times is spread evenly.
+    docs = game_events.select("*", *landing).join(winners, ["_file", "_row"], "left_semi")
     return docs.drop("_file", "_row").repartition("game_id")
 
 

@@ -36,7 +36,52 @@ def test_refresh_twice_processes_nothing_the_second_time(spark):
     assert second.count() == 0
     stored = {r[0] for r in read_partitioned(spark, lake, "games").select("game_id").distinct()
               .collect()}
-    assert first <= stored
+    assert first == stored
+
+
+def test_each_window_processes_exactly_its_own_games(spark):
+    from huckline.functions.columns import game_date
+    from huckline.sources.tables import read_table
+    lake = os.path.join(_fresh(), "lake")
+    landed = read_table(spark, _root(), "game_events").select("game_id").join(
+        read_table(spark, _root(), "game_summaries").select("game_id"), "game_id")
+    scheduled = read_table(spark, _root(), "season_games").select(F.col("gameID").alias("game_id"))
+    days = {r[0]: r[1] for r in landed.join(scheduled, "game_id").select("game_id", game_date("game_id")).distinct().collect()}
+    done = set()
+    for as_of in (max(days.values()) + dt.timedelta(days=1), min(days.values()) + dt.timedelta(days=7)):
+        window = {g for g, day in days.items() if as_of - dt.timedelta(days=14) <= day < as_of}
+        found = {r[0] for r in lake_jobs.refresh_recent_games_job(spark, _root(), as_of.isoformat(), lake=lake).collect()}
+        assert window and found == window
+        done |= window
+    assert {r[0] for r in read_partitioned(spark, lake, "games").select("game_id").distinct().collect()} == done
+
+
+def test_a_processed_game_without_rows_loses_its_old_ones(spark):
+    root = _fresh()
+    rows = [("2024-05-01-AAA-BBB", 1), ("2024-05-09-CCC-DDD", 3), ("2024-06-01-AAA-CCC", 4)]
+    write_partitioned(spark.createDataFrame(rows, "game_id string, v int"), root, "facts")
+    corrected = spark.createDataFrame([(rows[0][0],), (rows[2][0],)], "game_id string")
+    write_partitioned(spark.createDataFrame([], "game_id string, v int"), root, "facts", games=corrected)
+    # June has no rows any more, May keeps the other game's.
+    assert [r["v"] for r in read_partitioned(spark, root, "facts").collect()] == [3]
+    write_partitioned(spark.createDataFrame([rows[2]], "game_id string, v int"), root, "facts")
+    assert sorted(r["v"] for r in read_partitioned(spark, root, "facts").collect()) == [3, 4]
+
+
+def test_overriding_keeps_the_partitioning(spark):
+    target = os.path.join(_fresh(), "records")
+    rows = spark.createDataFrame([(1, 2024), (2, 2025)], "id int, season int")
+    for override in (False, True):
+        incremental.write_skip_existing(rows, target, ["season"], override=override, partition_by=["season"])
+        assert sorted(x for x in os.listdir(target) if "=" in x) == ["season=2024", "season=2025"]
+        assert spark.read.parquet(target).count() == 2
+
+
+def test_listing_a_lake_adds_nothing_to_it(spark):
+    lake = os.path.join(_fresh(), "lake")
+    lake_jobs.archive_raw(spark.read.parquet(f"{_root()}/game_events.parquet").limit(3), f"{lake}/game_events")
+    ids = [lake_jobs.list_lake_games_job(spark, _root(), lake).count() for _ in range(2)]
+    assert ids[0] == ids[1] and spark.read.parquet(f"{lake}/game_events").count() == 3
 
 
 def test_rewriting_a_game_replaces_only_its_rows(spark):

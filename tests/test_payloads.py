@@ -78,3 +78,13 @@ def test_csv_seed_round_trip(spark):
     back = payloads.csv_seed_roundtrip(spark, ids, path)
     assert back.columns == ["ext_player_id"]
     assert sorted(r[0] for r in back.collect()) == sorted(r[0] for r in ids.distinct().collect())
+
+
+def test_a_repeated_label_on_a_page_takes_its_first_value(spark):
+    # Made-up page.
+    label = '<span class="label">{}</span> <span class="value">{}</span>'
+    html = label.format("Height", "6'0") + label.format("Height", "5'9") + label.format("College", " X ")
+    url = f"https://league.example{payloads.PLAYER_PATH}someone"
+    pages = spark.createDataFrame([(1, url, None, html)], "page_id long, url string, fetched_at timestamp, html string")
+    row = payloads.extract_profiles(pages).first()
+    assert (row["height"], row["college"], row["weight_lbs"] if "weight_lbs" in row else None) == ("6'0", "X", None)
