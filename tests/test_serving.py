@@ -83,7 +83,7 @@ def test_throws_near_equals_all_pairs_distance(spark):
     throws = GamePipeline.from_root(spark, root).throws_full
     ends = [(r["end_x"], r["end_y"], r["throw_type"], r["is_completion"])
             for r in throws.select("end_x", "end_y", "throw_type", "is_completion").collect()
-            if r["end_x"] is not None and r["end_y"] is not None and r["throw_type"] is not None]
+            if r["end_x"] is not None and r["end_y"] is not None]
     probes = [(1, 0.0, 50.0), (2, 10.0, 101.5), (3, -20.0, 20.0), (4, 3.3, 77.7)]
     pdf = spark.createDataFrame(probes, "probe_id bigint, x double, y double")
     got = {(r["probe_id"], r["throw_type"]): (r["n"], round(r["completion_pct"], 9), r["zone_label"])
