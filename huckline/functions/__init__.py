@@ -6,7 +6,6 @@ from huckline.functions.columns import (
     game_season,
     latest_per_key,
     md5_of_id,
-    round_half_up,
     safe_ratio,
     snake_name,
 )
@@ -17,7 +16,6 @@ __all__ = [
     "game_season",
     "latest_per_key",
     "md5_of_id",
-    "round_half_up",
     "safe_ratio",
     "snake_name",
 ]

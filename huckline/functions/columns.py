@@ -6,6 +6,7 @@ whole-stage code generation.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -33,11 +34,6 @@ def safe_ratio(num: Column, den: Column) -> Column:
     return F.when(den > 0, num.cast("double") / den.cast("double"))
 
 
-def round_half_up(x: Column, places: int = 0) -> Column:
-    """Rounds half away from zero (Spark's ``round``), as decimals, then double."""
-    return F.round(x.cast("decimal(38,10)"), places).cast("double")
-
-
 def md5_of_id(x: Column) -> Column:
     """Lower-case hexadecimal MD5 of the decimal text of an id."""
     return F.md5(x.cast("string"))
@@ -48,6 +44,11 @@ def snake_name(path: str) -> str:
     return path.strip().lower().replace(".", "_")
 
 
+def snake_case(name: str) -> str:
+    """``hockeyAssists`` -> ``hockey_assists``."""
+    return re.sub("([A-Z])", r"_\1", name).lower()
+
+
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
     """Keeps one row per key: the first by ``order``.
 

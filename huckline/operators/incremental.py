@@ -141,18 +141,20 @@ def append_absent_games(df: DataFrame, target: str, key: str = "game_id") -> Dat
 def append_new_games(source: DataFrame, target: str, as_of: dt.date | str | None,
                      key: str = "game_id") -> DataFrame:
     """The first run (no target) loads every game. Later runs take games of
-    seasons from ``year(as_of)`` on (every season when ``as_of`` is None) that
-    the target lacks entirely; a stored
-    game is never updated. Returns the appended game ids.
+    seasons from ``year(as_of)`` on (by default the latest season in ``source``)
+    that the target lacks entirely; a stored game is never updated. Returns the
+    appended game ids.
     """
     spark = source.sparkSession
     existing = _read_or_none(spark, target)
     if existing is None:
         source.write.mode("overwrite").parquet(target)
         return source.select(key).distinct()
-    current = source
-    if as_of is not None:
-        current = source.where(game_season(key) >= dt.date.fromisoformat(str(as_of)).year)
+    if as_of is None:
+        year = source.agg(F.max(game_season(key))).scalar()
+    else:
+        year = F.lit(dt.date.fromisoformat(str(as_of)).year)
+    current = source.where(game_season(key) >= year)
     fresh_ids = materialized(
         current.select(key).distinct().join(existing.select(key).distinct(), key, "left_anti"))
     current.join(fresh_ids, key, "left_semi").write.mode("append").parquet(target)

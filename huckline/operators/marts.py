@@ -162,7 +162,8 @@ def mart_team_game_stats(team_rows: DataFrame, player_mart: DataFrame, stints: D
                          throws: DataFrame) -> DataFrame:
     """Team-game mart: opponent context, summed player metrics, points, rates.
 
-    Rows: opponent-context rows of games that have player-mart rows. O and D
+    Rows: opponent-context rows of games that have player-mart rows; a team
+    whose own log is empty keeps its row, with counts of 0. O and D
     points are distinct points with a stint of that line type. O and D
     possessions are the team's offensive possessions in its O and D points;
     ``o_conversion`` and ``break_rate`` are the share of those ending in a goal,
@@ -192,7 +193,9 @@ def mart_team_game_stats(team_rows: DataFrame, player_mart: DataFrame, stints: D
                  _n(F.col("o") & F.col("scored")).alias("o_scores"),
                  _n(F.col("d")).alias("d_possessions"),
                  _n(F.col("d") & F.col("scored")).alias("d_scores")))
-    out = (ctx.join(sums, ["game_id", "team_id"])
+    summed = [c for c in sums.columns if c not in ("game_id", "team_id")]
+    out = (ctx.join(sums.select("game_id"), "game_id", "left_semi")
+           .join(sums, ["game_id", "team_id"], "left").fillna(0, summed)
            .join(points, ["game_id", "team_id"], "left")
            .join(conv, ["game_id", "team_id"], "left"))
 

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from huckline.functions.columns import game_date, game_season, safe_ratio
+from huckline.operators.incremental import materialized
 
 LAST_N_METRICS = ("goals", "assists", "blocks", "throwaways", "completions")
 
@@ -113,12 +114,14 @@ def snapshot_last_n(box: DataFrame, n: int = 30,
     """
     b = box.where(F.col("player_id").isNotNull()).withColumn("d", game_date("game_id"))
     daily = b.groupBy("player_id", "d").agg(*[F.sum(m).alias(m) for m in metrics])
-    last_day = b.agg(F.max("d")).scalar()
-    first = daily.groupBy("player_id").agg(F.min("d").alias("first_day"))
-    days = first.select("player_id",
-                        F.explode(F.sequence("first_day", last_day)).alias("snapshot_date"))
-    series = days.join(daily.withColumnRenamed("d", "snapshot_date"),
-                       ["player_id", "snapshot_date"], "left")
+    # One small row per player and day, read twice; the box score is built once.
+    daily = materialized(daily.where(F.col("d").isNotNull()))
+    last_day = daily.agg(F.max("d")).scalar()
+    # Each game day is followed by the player's idle days up to the next one.
+    following = F.date_sub(F.lead("d").over(Window.partitionBy("player_id").orderBy("d")), 1)
+    days = daily.withColumn("until", F.coalesce(following, last_day))
+    series = days.select("*", F.explode(F.sequence("d", "until")).alias("snapshot_date"))
+    series = series.withColumns({m: F.when(F.col("d") == F.col("snapshot_date"), F.col(m)) for m in metrics})
     w = (Window.partitionBy("player_id").orderBy("snapshot_date")
          .rowsBetween(-(n - 1), Window.currentRow))
     cols = []

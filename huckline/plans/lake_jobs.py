@@ -17,35 +17,30 @@ from pyspark.sql import functions as F
 
 from huckline.functions.columns import game_date
 from huckline.operators import incremental, quality
-from huckline.operators.facts import TEAM_ROW_COLUMNS, THROW_FACT_COLUMNS
-from huckline.operators.marts import MART_PLAYER_COLUMNS
+from huckline.operators.facts import THROW_FACT_COLUMNS
 from huckline.operators.timeline import log_events
 from huckline.plans.game_jobs import BLOCK_COLUMNS, PULL_COLUMNS, STINT_COLUMNS
 from huckline.plans.pipeline import GamePipeline
 from huckline.plans.season_jobs import PLAYER_SEASON_COLUMNS, TEAM_SEASON_COLUMNS
 from huckline.session import fresh_workspace
 from huckline.sources import payloads
-from huckline.sources.lake import (path_exists, list_lake_games, read_partitioned,
-                                   write_partitioned)
-from huckline.sources.tables import read_table
+from huckline.sources.lake import (FORMATS, list_lake_games, path_exists, read_partitioned,
+                                   scan_games, write_partitioned)
+from huckline.sources.tables import current_documents, read_table
 
-# Fact tables written by process_games: lake entity name -> columns.
+THROW_POINTS = ["start_x", "start_y", "end_x", "end_y"]
+# Fact tables written by process_games: lake entity name -> its rows.
 FACT_TABLES = {
-    "throws": THROW_FACT_COLUMNS,
-    "pulls": PULL_COLUMNS,
-    "point_lineups": STINT_COLUMNS,
-    "blocks": BLOCK_COLUMNS,
-    "games": TEAM_ROW_COLUMNS,
+    "throws": lambda p: p.throws_full.select(*THROW_FACT_COLUMNS, *THROW_POINTS),
+    "pulls": lambda p: p.pulls.select(PULL_COLUMNS),
+    "point_lineups": lambda p: p.stints.select(STINT_COLUMNS),
+    "blocks": lambda p: p.blocks.select(BLOCK_COLUMNS),
+    "games": lambda p: p.team_rows,
 }
 REPORTS = "_reports"
 PROCESSED = "processed_games"
 
 
-def _team_rows_keyed(p: GamePipeline) -> DataFrame:
-    # Team rows are written under their own game id so the lake stays keyed by game.
-    return p.team_rows.select("game_id", *TEAM_ROW_COLUMNS)
-
-
 def write_facts(p: GamePipeline, lake: str) -> None:
     """Writes the five fact tables of every processable game in ``p`` to ``lake``.
 
@@ -53,15 +48,11 @@ def write_facts(p: GamePipeline, lake: str) -> None:
     folder, and so does, last, the list of the games processed.
     """
     games = incremental.materialized(processable_games(p).distinct())
-    frames = {
-        "throws": p.throws,
-        "pulls": p.pulls.select(PULL_COLUMNS),
-        "point_lineups": p.stints.select(STINT_COLUMNS),
-        "blocks": p.blocks.select(BLOCK_COLUMNS),
-        "games": _team_rows_keyed(p).join(games, "game_id", "left_semi"),
-    }
-    for entity, df in frames.items():
-        write_partitioned(df, lake, entity, games=games)
+    for entity, build in FACT_TABLES.items():
+        rows = build(p)
+        if entity == "games":  # summaries also cover games without a document
+            rows = rows.join(games, "game_id", "left_semi")
+        write_partitioned(rows, lake, entity, games=games)
     unknown = quality.unknown_event_codes(log_events(p.docs))
     write_partitioned(unknown, f"{lake}/{REPORTS}", "unknown_event_codes", games=p.docs)
     write_partitioned(games, f"{lake}/{REPORTS}", PROCESSED)
@@ -116,15 +107,14 @@ def select_date_window_job(spark: SparkSession, root: str, as_of: dt.date | str
                                           as_of)
 
 
-def refresh_recent_games_job(spark: SparkSession, root: str, as_of: dt.date | str,
-                             lake: str | None = None, override: bool = False) -> DataFrame:
-    """Processes the games of the 14-day window before ``as_of`` that the lake
-    lacks (all of them with ``override``); returns the ids processed."""
-    lake = lake or fresh_workspace(spark, "lake")
-    window = incremental.select_date_window(read_table(spark, root, "season_games"),
-                                            as_of=as_of).select("game_id")
+def process_absent_games(spark: SparkSession, root: str, lake: str,
+                         window: DataFrame | None = None, override: bool = False) -> DataFrame:
+    """Processes the games (of ``window``, if given) that the lake lacks, or all
+    of them with ``override``; returns the ids processed."""
     p = GamePipeline.from_root(spark, root)
-    ready = processable_games(p).join(window, "game_id", "left_semi")
+    ready = processable_games(p)
+    if window is not None:
+        ready = ready.join(window, "game_id", "left_semi")
     if not override:
         stored = read_partitioned(spark, f"{lake}/{REPORTS}", PROCESSED)
         if stored is not None:
@@ -141,6 +131,49 @@ def refresh_recent_games_job(spark: SparkSession, root: str, as_of: dt.date | st
     return todo
 
 
+def refresh_recent_games_job(spark: SparkSession, root: str, as_of: dt.date | str,
+                             lake: str | None = None, override: bool = False) -> DataFrame:
+    """Processes the games of the 14-day window before ``as_of`` that the lake
+    lacks (all of them with ``override``); returns the ids processed."""
+    lake = lake or fresh_workspace(spark, "lake")
+    window = incremental.select_date_window(read_table(spark, root, "season_games"),
+                                            as_of=as_of).select("game_id")
+    return process_absent_games(spark, root, lake, window, override)
+
+
+def write_event_lake(spark: SparkSession, root: str, lake: str) -> None:
+    """Stores every game's current document under season and month, once in each format."""
+    docs = current_documents(read_table(spark, root, "game_events"))
+    for fmt in FORMATS:
+        write_partitioned(docs, f"{lake}/{fmt}", "game_events", fmt)
+
+
+def scan_event_lake(spark: SparkSession, root: str, lake: str, game_ids: DataFrame,
+                    fmt: str = "parquet") -> DataFrame:
+    """The stored documents of the chosen games, with the landed table's types."""
+    schema = read_table(spark, root, "game_events").schema
+    return scan_games(spark, f"{lake}/{fmt}", "game_events", game_ids, fmt, schema)
+
+
+def scan_games_job(spark: SparkSession, root: str, lake: str | None = None,
+                   game_ids: DataFrame | None = None, fmt: str = "parquet") -> DataFrame:
+    """Lengths of both logs of the chosen games in the event lake.
+
+    By default every scheduled game is chosen. Without a lake, the landed
+    documents are stored in one first.
+    """
+    if fmt not in FORMATS:
+        raise ValueError(f"unsupported lake format {fmt!r}")
+    if lake is None:
+        lake = fresh_workspace(spark, "lake")
+        write_event_lake(spark, root, lake)
+    if game_ids is None:
+        game_ids = read_table(spark, root, "season_games").select(F.col("gameID").alias("game_id"))
+    return scan_event_lake(spark, root, lake, game_ids, fmt).select(
+        "game_id", "season", F.col("month").cast("int").alias("month"),
+        F.size("homeEvents").alias("home_events"), F.size("awayEvents").alias("away_events"))
+
+
 def archive_dates(spark: SparkSession, archive: str) -> DataFrame:
     """Game dates already in the raw archive (empty when there is none)."""
     if not path_exists(spark, archive):
@@ -260,50 +293,6 @@ def load_player_profiles_job(spark: SparkSession, root: str,
     return spark.read.parquet(target).select(*payloads.PROFILE_COLUMNS)
 
 
-def refresh_warehouse_job(spark: SparkSession, root: str, as_of: dt.date | str | None = None,
-                          warehouse: str | None = None, lake: str | None = None) -> DataFrame:
-    """An incremental warehouse run from the lake.
-
-    Processes the games into the lake, appends absent games to the staging
-    fact tables, replaces the current season's reference rows, and appends
-    absent games to the three marts. Returns rows per warehouse table.
-    """
-    warehouse = warehouse or fresh_workspace(spark, "warehouse")
-    lake = lake or fresh_workspace(spark, "lake")
-    p = GamePipeline.from_root(spark, root, share=True)
-    try:
-        return _refresh_warehouse(spark, root, p, as_of, warehouse, lake)
-    finally:
-        p.release()
-
-
-def _refresh_warehouse(spark: SparkSession, root: str, p: GamePipeline,
-                       as_of: dt.date | str | None, warehouse: str, lake: str) -> DataFrame:
-    from huckline.plans import warehouse_jobs as W
-
-    write_facts(p, lake)
-    for entity in ("throws", "pulls", "point_lineups", "blocks"):
-        stored = read_partitioned(spark, lake, entity)
-        incremental.append_new_games(stored, f"{warehouse}/stg_{entity}", as_of)
-    W.replace_by_key_job(spark, root, as_of=None, target=f"{warehouse}/stg_teams")
-    W.upsert_by_key_job(spark, root, target=f"{warehouse}/stg_calendar")
-    marts = {
-        "mart_player_game_stats": p.player_mart.select(MART_PLAYER_COLUMNS),
-        "mart_player_game_throws": p.throw_mart,
-        "mart_team_game_stats": p.team_mart,
-    }
-    for name, df in marts.items():
-        incremental.append_absent_games(df, f"{warehouse}/{name}")
-    tables = ["stg_throws", "stg_pulls", "stg_point_lineups", "stg_blocks", "stg_teams",
-              "stg_calendar", *marts]
-    out = None
-    for t in tables:
-        c = spark.read.parquet(f"{warehouse}/{t}").agg(F.count("*").alias("n_rows")) \
-            .select(F.lit(t).alias("table_name"), "n_rows")
-        out = c if out is None else out.unionByName(c)
-    return out
-
-
 def publish_serving_tables_job(spark: SparkSession, root: str,
                                out: str | None = None) -> DataFrame:
     """Writes the players, teams and games serving tables as JSON and returns

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from huckline.operators import seasons, serving
+from huckline.operators import boxscore, seasons, serving, trends
 from huckline.plans.pipeline import GamePipeline
 from huckline.sources.tables import read_table
 
@@ -123,3 +123,30 @@ def game_head_to_head_job(spark: SparkSession, root: str) -> DataFrame:
     p = GamePipeline.from_root(spark, root)
     return serving.game_head_to_head(p.team_mart, p.summaries)
 
+
+# Statistics of the profile and team pages.
+
+def team_line_efficiency_job(spark: SparkSession, root: str) -> DataFrame:
+    p = GamePipeline.from_root(spark, root)
+    return trends.team_line_efficiency(p.docs, p.logs_only.game_points, p.summaries)
+
+
+def player_plus_minus_trend_job(spark: SparkSession, root: str, n: int = 15) -> DataFrame:
+    return trends.player_plus_minus_trend(GamePipeline.from_root(spark, root).box, n)
+
+
+def player_workload_job(spark: SparkSession, root: str) -> DataFrame:
+    return trends.player_workload(boxscore.player_points_played(GamePipeline.from_root(spark, root).stints))
+
+
+def throw_chart_cells_job(spark: SparkSession, root: str) -> DataFrame:
+    return trends.throw_chart_cells(GamePipeline.from_root(spark, root).throws_full)
+
+
+def teammate_pairs_job(spark: SparkSession, root: str) -> DataFrame:
+    p = GamePipeline.from_root(spark, root)
+    return trends.teammate_pairs(p.stints, p.timeline.game_points)
+
+
+def team_head_to_head_job(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
+    return trends.team_head_to_head(read_table(spark, root, "season_games"), n)

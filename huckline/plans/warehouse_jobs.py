@@ -3,12 +3,14 @@ data-quality checks.
 
 Keyed loads (upserts, replacements, merges) read the stored table when it
 exists, compute the new table as a DataFrame, stage it in a fresh folder and
-swap it in, so a failed run never leaves a half-written table behind.
+copy it over the old one. A run that fails while copying leaves the whole new
+table in the staged folder.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,10 +23,10 @@ from huckline.sources.lake import path_exists
 from huckline.sources.tables import current_summaries, latest_stat_lines, read_table
 
 
-def _replace_table(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
+def replace_table(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     """Stages ``df`` next to ``path`` and swaps it in; returns the stored table."""
-    stage = f"{path.rstrip('/')}__next"
-    df.write.mode("overwrite").parquet(stage)
+    stage = f"{path.rstrip('/')}__next-{uuid.uuid4().hex[:12]}"
+    df.write.parquet(stage)
     spark.read.parquet(stage).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
@@ -115,7 +117,7 @@ def upsert_by_key_job(spark: SparkSession, root: str, target: str | None = None)
     merged = incremental.upsert_by_key(updates, current, ["gameID"],
                                        [F.col("updateTimestamp").desc_nulls_last(),
                                         F.col("status").asc_nulls_last()])
-    return _replace_table(spark, merged, target)
+    return replace_table(spark, merged, target)
 
 
 TEAM_KEYED_COLUMNS = ["teamID", "year", "wins", "losses", "ties"]
@@ -134,13 +136,13 @@ def replace_by_key_job(spark: SparkSession, root: str, as_of: dt.date | str | No
     if path_exists(spark, target):
         stored = spark.read.parquet(target)
     else:
-        stored = _replace_table(spark, teams, target)
+        stored = replace_table(spark, teams, target)
     if as_of is None:
         source = teams.join(teams.agg(F.max("year").alias("year")), "year") \
             .select(*TEAM_KEYED_COLUMNS)
     else:
         source = teams.where(F.col("year") == dt.date.fromisoformat(str(as_of)).year)
-    return _replace_table(spark, incremental.replace_by_key(source, stored, ["teamID", "year"]),
+    return replace_table(spark, incremental.replace_by_key(source, stored, ["teamID", "year"]),
                           target)
 
 
@@ -183,7 +185,7 @@ def load_legacy_player_stats_job(spark: SparkSession, root: str,
         current = spark.createDataFrame([], rows.schema)
     merged = incremental.upsert_by_key(rows, current, ["ext_player_id", "game_id"],
                                        [F.col("fetched_at").desc()])
-    return _replace_table(spark, merged, target)
+    return replace_table(spark, merged, target)
 
 
 # Data quality.

@@ -17,12 +17,17 @@ from pyspark.sql import types as T
 
 from huckline.functions.columns import game_month, game_season
 
-FORMATS = ("parquet", "json")
+# JSON text keeps milliseconds by default; landing times carry microseconds.
+MICROSECOND_TIMESTAMPS = {
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+}
+FORMATS = {"parquet": {}, "json": MICROSECOND_TIMESTAMPS}
 
 
 def _check_format(fmt: str) -> None:
     if fmt not in FORMATS:
-        raise ValueError(f"unsupported lake format {fmt!r}; use one of {FORMATS}")
+        raise ValueError(f"unsupported lake format {fmt!r}; use one of {list(FORMATS)}")
 
 
 def with_partition_columns(df: DataFrame, game_col: str = "game_id") -> DataFrame:
@@ -48,7 +53,7 @@ def read_partitioned(spark: SparkSession, root: str, entity: str, fmt: str = "pa
     path = f"{root.rstrip('/')}/{entity}"
     if not path_exists(spark, path):
         return None
-    reader = spark.read.option("basePath", path)
+    reader = spark.read.options(**FORMATS[fmt]).option("basePath", path)
     if schema is not None:
         reader = reader.schema(schema)
     prev = spark.conf.get("spark.sql.sources.partitionColumnTypeInference.enabled")
@@ -78,7 +83,7 @@ def write_partitioned(df: DataFrame, root: str, entity: str, fmt: str = "parquet
     games = (df if games is None else games).select("game_id").distinct()
     existing = read_partitioned(spark, root, entity, fmt, schema=new.schema)
     if existing is None:
-        (new.write.mode("overwrite").partitionBy("season", "month").format(fmt).save(path))
+        (new.write.options(**FORMATS[fmt]).mode("overwrite").partitionBy("season", "month").format(fmt).save(path))
         return path
     touched = with_partition_columns(games).select("season", "month").distinct()
     kept = (existing.join(F.broadcast(touched), ["season", "month"], "left_semi")
@@ -88,23 +93,23 @@ def write_partitioned(df: DataFrame, root: str, entity: str, fmt: str = "parquet
     emptied = stored.join(merged.select("season", "month").distinct(), ["season", "month"], "left_anti")
     merged = merged.unionByName(emptied, allowMissingColumns=True)
     stage = f"{root.rstrip('/')}/_staging/{entity}-{uuid.uuid4().hex[:12]}"
-    merged.write.mode("overwrite").partitionBy("season", "month").format(fmt).save(stage)
-    staged = spark.read.schema(new.schema).format(fmt).load(stage)
+    merged.write.options(**FORMATS[fmt]).mode("overwrite").partitionBy("season", "month").format(fmt).save(stage)
+    staged = spark.read.options(**FORMATS[fmt]).schema(new.schema).format(fmt).load(stage)
     prev = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
-        staged.write.mode("overwrite").partitionBy("season", "month").format(fmt).save(path)
+        staged.write.options(**FORMATS[fmt]).mode("overwrite").partitionBy("season", "month").format(fmt).save(path)
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", prev)
     return path
 
 
 def scan_games(spark: SparkSession, root: str, entity: str, game_ids: DataFrame,
-               fmt: str = "parquet") -> DataFrame:
+               fmt: str = "parquet", schema: T.StructType | None = None) -> DataFrame:
     """Rows of chosen games. The season/month of each id prunes the partitions
-    read; the ids themselves are applied with a semi join."""
-    _check_format(fmt)
-    df = read_partitioned(spark, root, entity, fmt)
+    read; the ids themselves are applied with a semi join. JSON needs the
+    ``schema`` of the rows to restore their types."""
+    df = read_partitioned(spark, root, entity, fmt, schema)
     if df is None:
         raise FileNotFoundError(f"{root}/{entity}")
     parts = with_partition_columns(game_ids.select("game_id")).select("season", "month").distinct()
