@@ -91,7 +91,7 @@ def player_block_totals(blocks: DataFrame) -> DataFrame:
 def stint_members(stints: DataFrame, *extra: str) -> DataFrame:
     """One row per stint and lineup member (null members kept)."""
     return stints.select("game_id", "team_id", "point_id", "stint_id", "line_type",
-                         "seconds_played", "is_stint_scoring", "side", *extra,
+                         "seconds_played", "is_stint_scoring", *extra,
                          F.explode("lineup").alias("player_id"))
 
 
@@ -174,7 +174,7 @@ def resolve_player_team(throws: DataFrame, pulls: DataFrame, stints: DataFrame,
                       F.col("defense_team_id").alias("team_season_id"),
                       F.struct(F.lit(1).alias("p"), F.col("point_id").alias("a"),
                                side_rank.alias("b"), F.col("ord").alias("c")).alias("rank")),
-        stint_members(stints).select(
+        stint_members(stints, "side").select(
             "game_id", "player_id", F.col("team_id").alias("team_season_id"),
             F.struct(F.lit(2).alias("p"), F.col("point_id").alias("a"),
                      F.when(F.col("side") == "A", 0).otherwise(1).alias("b"),

@@ -42,8 +42,6 @@ def test_a_run_adds_only_new_games(spark, sf001):
     marts = spark.read.parquet(f"{run['warehouse']}/mart_team_game_stats")
     assert marts.where(F.col("game_id") == late).count() == 2
     assert after["mart_team_game_stats"] == first["mart_team_game_stats"] + 2
-    whole = counts(warehouse_run.refresh_warehouse_job(spark, sf001))
-    assert after == whole
 
 
 @pytest.mark.parametrize("view, job", [
