@@ -1,8 +1,8 @@
 """Season lines, rolling averages and daily last-30 snapshots.
 
-Windows here are partitioned by player or by team and season; a player's
-history is bounded by the games of a career, so no window holds an unbounded
-group.
+Windows here are partitioned by player or by team and season. A player's history
+is bounded by the games of a career, but placeholder ids such as ``unknown`` occur
+in many games, so rolling averages split long histories into blocks.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from huckline.functions.columns import game_date, game_season, safe_ratio
 from huckline.operators.incremental import materialized
 
 LAST_N_METRICS = ("goals", "assists", "blocks", "throwaways", "completions")
+BLOCK_GAMES = 1000  # games of one id that a rolling window's task sorts together
 
 
 def _pct(num: Column, den: Column) -> Column:
@@ -93,13 +94,30 @@ def team_season_stats(team_mart: DataFrame, slugs: DataFrame) -> DataFrame:
 
 
 def rolling_averages(box: DataFrame, n: int = 30) -> DataFrame:
-    """Mean of each metric over a player's last ``n`` games up to each game."""
-    w = (Window.partitionBy("player_id").orderBy(game_date("game_id"), "game_id")
-         .rowsBetween(-(n - 1), Window.currentRow))
-    b = box.where(F.col("player_id").isNotNull())
-    return b.select("player_id", "game_id",
-                    F.count("*").over(w).cast("int").alias("games_in_window"),
-                    *[F.avg(m).over(w).alias(f"avg_{m}") for m in LAST_N_METRICS])
+    """Mean of each metric over a player's last ``n`` games up to each game.
+
+    Games are numbered per player and day, then cut into blocks; the last
+    ``n - 1`` games of a block are copied into the next one, so every window is
+    whole and no task holds an id's whole history.
+    """
+    day = F.coalesce(game_date("game_id"), F.lit("0001-01-01").cast("date"))
+    # Narrow rows, read twice; the box score is built once.
+    games = materialized(box.where(F.col("player_id").isNotNull())
+                         .select("player_id", "game_id", day.alias("day"), *LAST_N_METRICS))
+    earlier = Window.partitionBy("player_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    days = games.groupBy("player_id", "day").agg(F.count("*").alias("n_games")).select(
+        "player_id", "day", F.coalesce(F.sum("n_games").over(earlier), F.lit(0)).alias("games_before"))
+    in_day = F.row_number().over(Window.partitionBy("player_id", "day").orderBy("game_id"))
+    placed = games.withColumn("in_day", in_day).join(days, ["player_id", "day"]).withColumn(
+        "place", F.col("games_before") + F.col("in_day") - 1)
+    size = max(BLOCK_GAMES, n)
+    own, following = F.floor(F.col("place") / size), F.floor((F.col("place") + n - 1) / size)
+    copies = placed.select("*", own.alias("own"), F.explode(F.sequence(own, following)).alias("block"))
+    w = Window.partitionBy("player_id", "block").orderBy("place").rowsBetween(-(n - 1), Window.currentRow)
+    averages = copies.select("player_id", "game_id", "own", "block",
+                             F.count("*").over(w).cast("int").alias("games_in_window"),
+                             *[F.avg(m).over(w).alias(f"avg_{m}") for m in LAST_N_METRICS])
+    return averages.where("own = block").drop("own", "block")
 
 
 def snapshot_last_n(box: DataFrame, n: int = 30,

@@ -84,9 +84,12 @@ def weave_possessions_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def scoring_timeline_job(spark: SparkSession, root: str) -> DataFrame:
-    p = GamePipeline.from_root(spark, root)
-    pts = p.logs_only.game_points.where(F.col("scorer").isNotNull())
-    return pts.select(
+    return scored_points(GamePipeline.from_root(spark, root).logs_only.game_points)
+
+
+def scored_points(game_points: DataFrame) -> DataFrame:
+    """The points that somebody scored, with the score after each."""
+    return game_points.where(F.col("scorer").isNotNull()).select(
         "game_id", "point_id", "quarter", "scorer",
         (F.col("home_score") + F.when(F.col("scorer") == "H", 1).otherwise(0)).alias("home_score"),
         (F.col("away_score") + F.when(F.col("scorer") == "A", 1).otherwise(0)).alias("away_score"))

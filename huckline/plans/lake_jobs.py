@@ -24,7 +24,7 @@ from huckline.plans.pipeline import GamePipeline
 from huckline.plans.season_jobs import PLAYER_SEASON_COLUMNS, TEAM_SEASON_COLUMNS
 from huckline.session import fresh_workspace
 from huckline.sources import payloads
-from huckline.sources.lake import (FORMATS, list_lake_games, path_exists, read_partitioned,
+from huckline.sources.lake import (FORMATS, clustered, list_lake_games, path_exists, read_partitioned,
                                    scan_games, write_partitioned)
 from huckline.sources.tables import current_documents, read_table
 
@@ -45,7 +45,8 @@ def write_facts(p: GamePipeline, lake: str) -> None:
     """Writes the five fact tables of every processable game in ``p`` to ``lake``.
 
     The unknown event codes found in their documents go to the lake's report
-    folder, and so does, last, the list of the games processed.
+    folder, and so does, last, the list of the games processed, each with a
+    digest of the document that its facts come from.
     """
     games = incremental.materialized(processable_games(p).distinct())
     for entity, build in FACT_TABLES.items():
@@ -55,7 +56,14 @@ def write_facts(p: GamePipeline, lake: str) -> None:
         write_partitioned(rows, lake, entity, games=games)
     unknown = quality.unknown_event_codes(log_events(p.docs))
     write_partitioned(unknown, f"{lake}/{REPORTS}", "unknown_event_codes", games=p.docs)
-    write_partitioned(games, f"{lake}/{REPORTS}", PROCESSED)
+    loaded = document_digests(p.docs).join(games, "game_id", "left_semi")
+    write_partitioned(loaded, f"{lake}/{REPORTS}", PROCESSED, games=games)
+
+
+def document_digests(documents: DataFrame) -> DataFrame:
+    """A digest of both logs per document; equal logs, nulls included, give equal digests."""
+    logs = [F.coalesce(F.to_json(log, {"ignoreNullFields": "false"}), F.lit("[]")) for log in ("homeEvents", "awayEvents")]
+    return documents.select("game_id", F.sha2(F.concat_ws("\n", *logs), 256).alias("document_digest"))
 
 
 def fact_counts(spark: SparkSession, lake: str, games: DataFrame) -> DataFrame:
@@ -90,9 +98,7 @@ def process_games_job(spark: SparkSession, root: str, lake: str | None = None,
     p = GamePipeline.from_root(spark, root)
     if game_ids is not None:
         chosen = game_ids.select("game_id").distinct()
-        p = GamePipeline(p.game_events.join(chosen, "game_id", "left_semi"),
-                         p.game_summaries.join(chosen, "game_id", "left_semi"))
-    p.share = True
+        p = p.only(chosen)
     try:
         write_facts(p, lake)
     finally:
@@ -122,8 +128,7 @@ def process_absent_games(spark: SparkSession, root: str, lake: str,
     todo = incremental.materialized(ready.distinct())
     if todo.isEmpty():
         return todo
-    sub = GamePipeline(p.game_events.join(todo, "game_id", "left_semi"),
-                       p.game_summaries.join(todo, "game_id", "left_semi"), share=True)
+    sub = p.only(todo)
     try:
         write_facts(sub, lake)
     finally:
@@ -131,6 +136,46 @@ def process_absent_games(spark: SparkSession, root: str, lake: str,
     return todo
 
 
+def stored_throws(spark: SparkSession, lake: str, games: DataFrame, name: str) -> DataFrame:
+    """How many throws the lake holds of each of ``games``."""
+    counts = fact_counts(spark, lake, games).where("table_name = 'throws'")
+    return counts.select("game_id", F.col("n_rows").alias(name))
+
+
+def reprocess_corrected_games_job(spark: SparkSession, root: str, lake: str | None = None) -> DataFrame:
+    """Rewrites the facts of games whose current document is not the one they came from.
+
+    Without a lake, one is first filled from the earliest landing of every game.
+    Returns each corrected game with its landings and its throws before and after;
+    a second run over the same landings returns none.
+    """
+    p = GamePipeline.from_root(spark, root)
+    if lake is None:
+        lake = fresh_workspace(spark, "lake")
+        earliest = GamePipeline(p.game_events, p.game_summaries)
+        earliest.docs = current_documents(p.game_events, first=True)
+        try:
+            write_facts(earliest, lake)
+        finally:
+            earliest.release()
+    loaded = read_partitioned(spark, f"{lake}/{REPORTS}", PROCESSED)
+    if loaded is None:
+        raise FileNotFoundError(f"{lake} holds no processed games")
+    current = document_digests(p.docs).join(p.summaries.select("game_id"), "game_id", "left_semi")
+    changed = current.join(loaded.select("game_id", F.col("document_digest").alias("loaded_digest")), "game_id")
+    corrected = incremental.materialized(
+        changed.where(~F.col("document_digest").eqNullSafe(F.col("loaded_digest"))).select("game_id"))
+    before = incremental.materialized(stored_throws(spark, lake, corrected, "throws_before"))
+    if not corrected.isEmpty():
+        update = p.only(corrected)
+        try:
+            write_facts(update, lake)
+        finally:
+            update.release()
+    landings = p.game_events.join(corrected, "game_id", "left_semi").groupBy("game_id").agg(F.count("*").alias("landings"))
+    return landings.join(before, "game_id").join(stored_throws(spark, lake, corrected, "throws_after"), "game_id")
+
+
 def refresh_recent_games_job(spark: SparkSession, root: str, as_of: dt.date | str,
                              lake: str | None = None, override: bool = False) -> DataFrame:
     """Processes the games of the 14-day window before ``as_of`` that the lake
@@ -183,7 +228,7 @@ def archive_dates(spark: SparkSession, archive: str) -> DataFrame:
 
 def archive_raw(game_events: DataFrame, archive: str) -> None:
     """Appends untouched documents under season=/game_date=/game_id= folders."""
-    (payloads.archive_layout(game_events).write.mode("append")
+    (clustered(payloads.archive_layout(game_events), "season", "game_date", "game_id").write.mode("append")
      .partitionBy("season", "game_date", "game_id").parquet(archive))
 
 

@@ -54,6 +54,12 @@ class GamePipeline:
         return cls(read_table(spark, root, "game_events"),
                    read_table(spark, root, "game_summaries"), share)
 
+    def only(self, games: DataFrame) -> "GamePipeline":
+        """The same for the games of ``games``, whose landings are chosen by id before documents are read."""
+        part = GamePipeline(self.game_events, self.game_summaries.join(games, "game_id", "left_semi"))
+        part.docs = current_documents(self.game_events, games)
+        return part
+
     @cached_property
     def docs(self) -> DataFrame:
         return current_documents(self.game_events)

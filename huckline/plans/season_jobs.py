@@ -8,8 +8,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from huckline.operators import boxscore, seasons, serving, trends
+from huckline.operators import boxscore, networks, predictions, seasons, serving, trends
 from huckline.plans.pipeline import GamePipeline
+from huckline.session import share_package
 from huckline.sources.tables import read_table
 
 PLAYER_SEASON_COLUMNS = ["season", "player_id", "team", "gp", "goals", "assists", "completions",
@@ -150,3 +151,19 @@ def teammate_pairs_job(spark: SparkSession, root: str) -> DataFrame:
 
 def team_head_to_head_job(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
     return trends.team_head_to_head(read_table(spark, root, "season_games"), n)
+
+
+# Networks and predictions.
+
+def pass_network_centrality_job(spark: SparkSession, root: str) -> DataFrame:
+    share_package(spark)
+    return networks.pass_network_centrality(GamePipeline.from_root(spark, root).throws)
+
+
+def team_strength_ratings_job(spark: SparkSession, root: str) -> DataFrame:
+    share_package(spark)
+    return networks.team_strength_ratings(read_table(spark, root, "season_games"))
+
+
+def predict_possession_outcomes_job(spark: SparkSession, root: str) -> DataFrame:
+    return predictions.predict_possession_outcomes(GamePipeline.from_root(spark, root).throws_full)

@@ -36,6 +36,12 @@ def with_partition_columns(df: DataFrame, game_col: str = "game_id") -> DataFram
                            "month": game_month(game_col)})
 
 
+def clustered(df: DataFrame, *folders: str) -> DataFrame:
+    """Brings the rows of a folder together before they are written, so that it gets
+    few files. Spark splits a folder's rows again where they are too many for a task."""
+    return df.hint("rebalance", *[F.col(c) for c in folders])
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
@@ -83,7 +89,7 @@ def write_partitioned(df: DataFrame, root: str, entity: str, fmt: str = "parquet
     games = (df if games is None else games).select("game_id").distinct()
     existing = read_partitioned(spark, root, entity, fmt, schema=new.schema)
     if existing is None:
-        (new.write.options(**FORMATS[fmt]).mode("overwrite").partitionBy("season", "month").format(fmt).save(path))
+        (clustered(new, "season", "month").write.options(**FORMATS[fmt]).mode("overwrite").partitionBy("season", "month").format(fmt).save(path))
         return path
     touched = with_partition_columns(games).select("season", "month").distinct()
     kept = (existing.join(F.broadcast(touched), ["season", "month"], "left_semi")
@@ -93,7 +99,7 @@ def write_partitioned(df: DataFrame, root: str, entity: str, fmt: str = "parquet
     emptied = stored.join(merged.select("season", "month").distinct(), ["season", "month"], "left_anti")
     merged = merged.unionByName(emptied, allowMissingColumns=True)
     stage = f"{root.rstrip('/')}/_staging/{entity}-{uuid.uuid4().hex[:12]}"
-    merged.write.options(**FORMATS[fmt]).mode("overwrite").partitionBy("season", "month").format(fmt).save(stage)
+    clustered(merged, "season", "month").write.options(**FORMATS[fmt]).mode("overwrite").partitionBy("season", "month").format(fmt).save(stage)
     staged = spark.read.options(**FORMATS[fmt]).schema(new.schema).format(fmt).load(stage)
     prev = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")

@@ -28,13 +28,14 @@ def _resolves(df: DataFrame, column: str) -> bool:
         return False
 
 
-def current_documents(game_events: DataFrame) -> DataFrame:
+def current_documents(game_events: DataFrame, games: DataFrame | None = None, first: bool = False) -> DataFrame:
     """The current event document of every game, partitioned by ``game_id``.
 
     Per ``game_id`` the landing with the latest ``fetched_at``; a tie goes to
     the landing with more events in both logs, then in either (such landings
     are identical). Only the latest landing is current, so identical copies of
-    a document count once.
+    a document count once. With ``first`` the earliest landing is chosen instead.
+    ``games`` limits the result to its game ids.
 
     When the landings are read from files, the winner is chosen on a narrow
     projection (id, fetch time, log lengths read from one leaf, and the file
@@ -44,18 +45,23 @@ def current_documents(game_events: DataFrame) -> DataFrame:
     """
     n_home = F.size("homeEvents.type")
     n_away = F.size("awayEvents.type")
+    by_time = F.col("fetched_at").asc() if first else F.col("fetched_at").desc()
+
+    def chosen(landings: DataFrame) -> DataFrame:
+        return landings if games is None else landings.join(games, "game_id", "left_semi")
+
     if not _resolves(game_events, "_metadata.row_index"):
         return latest_per_key(
-            game_events, ["game_id"],
-            [F.col("fetched_at").desc(), (n_home + n_away).desc(), n_home.desc()]
+            chosen(game_events), ["game_id"],
+            [by_time, (n_home + n_away).desc(), n_home.desc()]
         ).repartition("game_id")
     landing = [F.col("_metadata.file_path").alias("_file"),
                F.col("_metadata.row_index").alias("_row")]
     keys = game_events.select("game_id", "fetched_at", n_home.alias("_nh"),
                               n_away.alias("_na"), *landing)
     winners = latest_per_key(
-        keys, ["game_id"],
-        [F.col("fetched_at").desc(), (F.col("_nh") + F.col("_na")).desc(), F.col("_nh").desc(),
+        chosen(keys), ["game_id"],
+        [by_time, (F.col("_nh") + F.col("_na")).desc(), F.col("_nh").desc(),
          F.col("_file"), F.col("_row")]).select("_file", "_row")
     # By file and row alone, so that a game landed thousands of times is spread evenly.
     docs = game_events.select("*", *landing).join(winners, ["_file", "_row"], "left_semi")

@@ -2,8 +2,8 @@
 
 Event documents and summaries land as files in two folders, separately and in
 any order. Either arrival puts the game's id into the stream; each micro-batch
-re-reads every landing of its games, chooses the current document and
-summary, and rewrites those games' facts in the lake. A game whose other half
+chooses the current landing of its games by id and time, reads those documents
+and summaries, and rewrites the games' facts in the lake. A game whose other half
 has not landed yet is skipped and picked up when it arrives.
 
 The write replaces a game's rows, so re-running a micro-batch after a failure
@@ -41,11 +41,8 @@ def stream_new_games(spark: SparkSession, landing: str, lake: str, checkpoint: s
         games = batch.select("game_id").distinct()
         if games.isEmpty():
             return
-        events = _landed(spark, landing, "game_events", events_schema) \
-            .join(games, "game_id", "left_semi")
-        summaries = _landed(spark, landing, "game_summaries", summaries_schema) \
-            .join(games, "game_id", "left_semi")
-        pipeline = GamePipeline(events, summaries)
+        pipeline = GamePipeline(_landed(spark, landing, "game_events", events_schema),
+                                _landed(spark, landing, "game_summaries", summaries_schema)).only(games)
         try:
             write_facts(pipeline, lake)
         finally:

@@ -49,6 +49,19 @@ def test_rolling_averages_cover_the_last_games(spark):
     assert got == {"2024-05-01-A-B": (1, 1.0), "2024-05-01-A-C": (2, 1.5), "2024-05-04-A-B": (2, 3.5)}
 
 
+def test_rolling_averages_are_whole_across_blocks(spark, monkeypatch):
+    monkeypatch.setattr(seasons, "BLOCK_GAMES", 5)
+    games = [(f"2024-05-{1 + i // 3:02d}-A-{i:02d}", "unknown", i * i % 7) for i in range(40)] + [("undated", "unknown", 3)]
+    for n in (1, 4, 9):
+        got = {r["game_id"]: (r["games_in_window"], r["avg_goals"]) for r in seasons.rolling_averages(box(spark, games), n=n).collect()}
+        ordered = [games[-1], *games[:-1]]  # a game without a date comes first
+        want = {}
+        for i, (game, _, _) in enumerate(ordered):
+            last = [goals for _, _, goals in ordered[max(0, i - n + 1):i + 1]]
+            want[game] = (len(last), sum(last) / len(last))
+        assert got == want
+
+
 def test_reconciliation_names_the_worst_miss(spark):
     # (game, player, built, published); the same value stands in every field.
     rows = spark.createDataFrame([("g2", "a", 5, 3), ("g1", "b", 1, 3), ("g1", "c", None, 1),
