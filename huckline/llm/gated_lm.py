@@ -161,8 +161,8 @@ def log_probabilities(network: Network, texts: list[np.ndarray], at_once: int =
     return out
 
 
-def train(network: Network, texts: list[np.ndarray], rate: float, window: int = 24, every: int = 4, longest: int = 960, lanes_at_once: int = 256, least_lanes: int = 8) -> Network:
-    """One pass over the texts. All windows carry the state on; every ``every``-th also gives gradients.
+def train(network: Network, texts: list[np.ndarray], rate: float, window: int = 24, longest: int = 960, lanes_at_once: int = 256, least_lanes: int = 8) -> Network:
+    """One pass over the texts. Every window gives gradients and carries the state on.
 
     Texts are cut every ``longest`` tokens so that they can be read side by side,
     up to ``lanes_at_once``. Few texts are read in narrower groups, for more updates.
@@ -173,16 +173,12 @@ def train(network: Network, texts: list[np.ndarray], rate: float, window: int =
     weights = [x.copy() for x in network]
     squares, updates = [np.zeros_like(x) for x in weights], 0
     for start in range(0, len(texts), lanes_at_once):
-        lanes, turn = Lanes(texts[start: start + lanes_at_once]), start // lanes_at_once
+        lanes = Lanes(texts[start: start + lanes_at_once])
         state = np.zeros((len(lanes.lengths), network.hidden), np.float32)
         now_rate = rate * (1 - 0.9 * start / len(texts))  # smaller steps towards the end of the pass
-        for k, t in enumerate(range(0, lanes.steps, window)):
-            pairs, now = [lanes.at(x) for x in range(t, min(t + window, lanes.steps))], Network(*weights)
-            if (k + turn) % every:
-                for before, _ in pairs:
-                    state = now.step(before, state[: len(before)])
-                continue
-            slopes, state = now.gradients(*zip(*pairs), state)
+        for t in range(0, lanes.steps, window):
+            pairs = [lanes.at(x) for x in range(t, min(t + window, lanes.steps))]
+            slopes, state = Network(*weights).gradients(*zip(*pairs), state)
             updates += 1
             seen = 1 - 0.95**updates  # the running means start at zero
             for x, slope, square in zip(weights, slopes, squares):

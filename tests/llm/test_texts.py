@@ -180,6 +180,13 @@ def test_state_is_carried_through_the_whole_text():
     assert np.isclose(total, whole[0], rtol=1e-5)
 
 
+def test_training_learns_from_every_part_of_a_text():
+    text = np.repeat([3, 4, 5, 6, 7], 24)
+    fresh = gated_lm.Network.fresh(np.full(gated_lm.CLASSES, 1 / gated_lm.CLASSES))
+    learned = gated_lm.train(fresh, [text], 0.02)
+    assert (learned.inputs != fresh.inputs).any(axis=1)[3:8].all()
+
+
 def test_empty_tables(spark):
     none = corpus(spark, [])
     benchmark = spark.createDataFrame([], "item_id long, text string")
