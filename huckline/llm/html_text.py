@@ -15,7 +15,7 @@ from __future__ import annotations
 import html
 import re
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -53,36 +53,77 @@ NAMES = re.compile(r"""\b(class|id|role|style|aria-hidden|hidden)\b(?:\s*=\s*("[
 WORDS = re.compile(r"[a-z]+|[A-Z][a-z]*")
 
 
+class Element(NamedTuple):
+    tag: str
+    path: str
+    parent: int  # place in the list of elements; the page itself is 0 and has -1
+    named: bool  # by class or id as something around the main text
+
+
 class Block(NamedTuple):
     path: str
     text: str
     linked: int  # characters inside links
-    inside: bool  # of an article or main element
+    element: int  # the innermost one that isn't part of a line
 
 
-def left_out(tag: str, attributes: str, inside: bool) -> bool:
-    """Whether the element is around the main text and not part of it."""
+def left_out(tag: str, attributes: str, inside: bool) -> tuple[bool, bool]:
+    """Whether the element is never main text, and whether its class or id names it as around the main text."""
     if tag in NEVER or tag == "header" and not inside:
-        return True
+        return True, False
+    named = False
     if not attributes.strip() or tag in ("html", "body", "main"):
-        return False
+        return False, False
     for name, value in NAMES.findall(attributes):
         name, value = name.lower(), value.strip("\"'")
         if name == "hidden" or name == "aria-hidden" and value == "true":
-            return True
+            return True, False
         if name == "style":
             if "display:none" in value.replace(" ", "").lower():
-                return True
+                return True, False
         elif words := {x.lower() for x in WORDS.findall(value)}:
             if words & AROUND or not inside and words & ABOVE:
-                return True
-    return False
-
-
-def blocks(page: str) -> list[Block]:
-    """The page's blocks of text in order, without the elements that are left out."""
+                if name == "role":
+                    return True, False
+                named = True
+    return False, named
+
+
+def totals(elements: list[Element], blocks: list[Block], values: Iterable[float]) -> list[float]:
+    """What the blocks' values add up to in each element."""
+    sums = [0.0] * len(elements)
+    for x, value in zip(blocks, values):
+        sums[x.element] += value
+    for k in range(len(elements) - 1, 0, -1):
+        sums[elements[k].parent] += sums[k]
+    return sums
+
+
+def without_named(elements: list[Element], found: list[Block]) -> list[Block]:
+    """Leaves out elements named as around the main text, unless one is or holds the article or most of the text."""
+    if not any(x.named for x in elements):
+        return found
+    sizes = totals(elements, found, [len(x.text) for x in found])
+    out = [False]
+    for x in elements[1:]:
+        out.append(x.named or out[x.parent])
+    rest = sum(len(x.text) for x in found if not out[x.element])
+    holds = set()
+    # An article with less text than what no name speaks against is a comment or a teaser.
+    article = max((k for k, x in enumerate(elements) if x.tag == "article"), key=sizes.__getitem__, default=0)
+    while article > 0 and (holds or sizes[article] > rest):
+        holds.add(article)
+        article = elements[article].parent
+    for k, x in enumerate(elements[1:], 1):
+        out[k] = out[x.parent] or x.named and k not in holds and 2 * sizes[k] <= sizes[0]
+    return [x for x in found if not out[x.element]]
+
+
+def blocks(page: str) -> tuple[list[Element], list[Block]]:
+    """The page's elements, and its blocks of text in order without the elements that are left out."""
     found: list[Block] = []
-    open_tags: list[tuple[str, str, bool, bool]] = []  # tag, path with it, left out, inside an article
+    elements = [Element("", "", -1, False)]
+    open_tags: list[tuple[str, int, bool, bool]] = []  # tag, place in elements, left out, inside an article
     pieces: list[str] = []
     linked = 0
 
@@ -90,8 +131,8 @@ def blocks(page: str) -> list[Block]:
         nonlocal linked
         if pieces:
             if text := " ".join("".join(pieces).split()):
-                block = next((x for x in reversed(open_tags) if x[0] not in INLINE), ("", "", False, False))
-                found.append(Block(block[1], text, linked, block[3]))
+                block = next((x for x in reversed(open_tags) if x[0] not in INLINE), ("", 0, False, False))
+                found.append(Block(elements[block[1]].path, text, linked, block[1]))
             pieces.clear()
             linked = 0
 
@@ -132,11 +173,13 @@ def blocks(page: str) -> list[Block]:
             pieces.append(" ")
         if tag in VOID:
             continue
-        _, path, out, inside = open_tags[-1] if open_tags else ("", "", False, False)
-        open_tags.append((tag, f"{path}/{tag}", out or left_out(tag, token[4], inside), inside or tag in ("article", "main")))
+        _, parent, out, inside = open_tags[-1] if open_tags else ("", 0, False, False)
+        never, named = (True, False) if out else left_out(tag, token[4], inside)
+        elements.append(Element(tag, f"{elements[parent].path}/{tag}", parent, named))
+        open_tags.append((tag, len(elements) - 1, never, inside or tag in ("article", "main")))
     text_until(len(page))
     end_block()
-    return found
+    return elements, without_named(elements, found)
 
 
 def smooth(values: np.ndarray) -> np.ndarray:
@@ -147,7 +190,10 @@ def smooth(values: np.ndarray) -> np.ndarray:
 
 def main_text(page: str | None, least: float = 0.3) -> str:
     """The blocks on paths whose score is at least ``least`` of the page's best, a line for each."""
-    if not page or not (found := blocks(page)):
+    if not page:
+        return ""
+    elements, found = blocks(page)
+    if not found:
         return ""
     sums = defaultdict(lambda: np.zeros(4))
     for x in found:
@@ -159,10 +205,13 @@ def main_text(page: str | None, least: float = 0.3) -> str:
     by_path: dict[str, float] = defaultdict(float)
     for x, score in zip(found, scores):
         by_path[x.path] = max(by_path[x.path], score)
+    inside = [False]
+    for x in elements[1:]:
+        inside.append(inside[x.parent] or x.tag in ("article", "main"))
     menu = lambda path: sums[path][3] > 0.8 * sums[path][0] and LIST.search(path)
-    if any(x.inside and not menu(x.path) for x in found):
+    if any(inside[x.element] and not menu(x.path) for x in found):
         best = max(by_path.values())
-        by_path = {x.path: best if x.inside and not menu(x.path) else 0.0 for x in found}
+        by_path = {x.path: best if inside[x.element] and not menu(x.path) else 0.0 for x in found}
     else:
         # Headings and short paragraphs belong to the text they stand beside.
         parents = defaultdict(float)

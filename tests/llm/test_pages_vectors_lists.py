@@ -24,6 +24,15 @@ def test_main_text(page, text):
     assert html_text.main_text(page) == text
 
 
+@pytest.mark.parametrize("page", [
+    '<div class="layout has-sidebar"><div class="sidebar"><p>Aside.</p></div><article><p>{}</p></article></div>',
+    '<article class="post comments-open"><p>{}</p></article><div class="comments"><article class="comment"><p>First!</p></article></div>',
+    '<div id="page-with-menu"><div class="menu">Home</div><div><p>{}</p></div></div>'])
+def test_a_name_alone_does_not_remove_the_text(page):
+    text = "A long paragraph of text, with commas, and so on. It goes on for a while."
+    assert html_text.main_text(page.format(text)) == text
+
+
 def test_every_page_has_a_row(spark):
     pages = spark.createDataFrame([(1, "u", PAGE, "x"), (1, "u", PAGE, "x"), (None, None, None, None)], "page_id long, url string, html string, text string")
     found = html_text.extract_main_text(pages).collect()
