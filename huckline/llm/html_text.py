@@ -2,10 +2,10 @@
 
 A page's text falls into blocks, each with its path of tags from the root. For
 every path, text length and punctuation are added up over its blocks and divided
-by their number. The two ratios are smoothed along the page, fused into one score
-together with the share of text outside links, and paths below a part of the
-page's best score are dropped. An ``article`` or ``main`` element is the page's own
-word for where its text is: paths inside it share the score of the best of them.
+by their number. The two ratios are smoothed along the page and fused into one score
+together with the share of text outside links. The scores are added up in every
+element that could hold the text, ``article`` and ``main`` among them, and the best
+one is kept whole except for menus, so lists, tables and quotes stay in the text.
 Elements that are never main text (menus, forms, adverts, comments, ...) are left
 out before anything is counted.
 """
@@ -36,6 +36,11 @@ INLINE = set("""a abbr acronym b bdi bdo big br cite code data del dfn em font i
     picture progress q rp rt ruby s samp small source span strike strong sub sup time tt u var wbr""".split())
 #: An element of the first kind ends an open one of the second kind.
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
+#: Elements by which a page itself says where its text is.
+OWN = {"article", "main"}
+#: Elements that can hold all of a page's text; the empty name is the page itself.
+HOLDERS = OWN | {"", "body", "center", "div", "section", "td"}
+HEADING = re.compile("h[1-6]")
 #: Words in class, id or role that name what is around the main text.
 AROUND = set("""ad ads advert adverts advertisement advertising sponsor sponsored promo promotion menu nav navbar navigation
     breadcrumb breadcrumbs sidebar footer contentinfo complementary cookie cookies consent gdpr notice notices popup modal overlay
@@ -100,7 +105,10 @@ def totals(elements: list[Element], blocks: list[Block], values: Iterable[float]
 
 
 def without_named(elements: list[Element], found: list[Block]) -> list[Block]:
-    """Leaves out elements named as around the main text, unless one is or holds the article or most of the text."""
+    """Leaves out elements named as around the main text, unless one is or holds the article or most of the text.
+
+    If no name speaks against the page's only article, a long advert beside it is left out too.
+    """
     if not any(x.named for x in elements):
         return found
     sizes = totals(elements, found, [len(x.text) for x in found])
@@ -114,8 +122,9 @@ def without_named(elements: list[Element], found: list[Block]) -> list[Block]:
     while article > 0 and (holds or sizes[article] > rest):
         holds.add(article)
         article = elements[article].parent
+    lone = sum(x.tag == "article" and sizes[k] > 0 and not out[k] for k, x in enumerate(elements)) == 1
     for k, x in enumerate(elements[1:], 1):
-        out[k] = out[x.parent] or x.named and k not in holds and 2 * sizes[k] <= sizes[0]
+        out[k] = out[x.parent] or x.named and k not in holds and (lone or 2 * sizes[k] <= sizes[0])
     return [x for x in found if not out[x.element]]
 
 
@@ -188,38 +197,55 @@ def smooth(values: np.ndarray) -> np.ndarray:
     return (padded[:-2] + 2 * padded[1:-1] + padded[2:]) / 4
 
 
-def main_text(page: str | None, least: float = 0.3) -> str:
-    """The blocks on paths whose score is at least ``least`` of the page's best, a line for each."""
+def text_holder(elements: list[Element], found: list[Block], by_path: dict[str, float]) -> int | None:
+    """The element with the best score: what its blocks add up to, times their mean, by character.
+
+    More blocks raise the sum, and blocks on paths of little score lower the mean. An
+    article or main element is kept whole if the best element is part of it.
+    """
+    sizes = totals(elements, found, [len(x.text) for x in found])
+    sums = totals(elements, found, [len(x.text) * by_path[x.path] for x in found])
+    scores = {k: sums[k] ** 2 / sizes[k] for k, x in enumerate(elements) if x.tag in HOLDERS and sizes[k]}
+    best = k = max(scores, key=scores.__getitem__)
+    if not scores[best]:
+        return None
+    while k > 0:
+        if elements[k].tag in OWN:
+            best = k
+        k = elements[k].parent
+    return best
+
+
+def main_text(page: str | None) -> str:
+    """The blocks of the element that holds the page's text, a line for each."""
     if not page:
         return ""
     elements, found = blocks(page)
-    if not found:
-        return ""
     sums = defaultdict(lambda: np.zeros(4))
     for x in found:
         sums[x.path] += (len(x.text), len(PUNCTUATION.findall(x.text)), 1, min(x.linked, len(x.text)))
+    found = [x for x in found if not (sums[x.path][3] > 0.8 * sums[x.path][0] and LIST.search(x.path))]  # menus
+    if not found:
+        return ""
     rows = np.array([sums[x.path] for x in found])
     lengths, marks = smooth(rows[:, 0] / rows[:, 2]), smooth(rows[:, 1] / rows[:, 2])
     unlinked = 1 - rows[:, 3] / rows[:, 0]
-    scores = lengths * (1 + marks) * unlinked
     by_path: dict[str, float] = defaultdict(float)
-    for x, score in zip(found, scores):
+    for x, score in zip(found, lengths * (1 + marks) * unlinked):
         by_path[x.path] = max(by_path[x.path], score)
-    inside = [False]
-    for x in elements[1:]:
-        inside.append(inside[x.parent] or x.tag in ("article", "main"))
-    menu = lambda path: sums[path][3] > 0.8 * sums[path][0] and LIST.search(path)
-    if any(inside[x.element] and not menu(x.path) for x in found):
-        best = max(by_path.values())
-        by_path = {x.path: best if inside[x.element] and not menu(x.path) else 0.0 for x in found}
-    else:
-        # Headings and short paragraphs belong to the text they stand beside.
-        parents = defaultdict(float)
-        for path, score in by_path.items():
-            parents[path.rpartition("/")[0]] = max(parents[path.rpartition("/")[0]], score)
-        by_path = {path: 0.0 if menu(path) else max(score, parents[path.rpartition("/")[0]]) for path, score in by_path.items()}
-    floor = least * max(by_path.values())
-    return "\n".join(x.text for x in found if by_path[x.path] >= floor and by_path[x.path] > 0)
+    chosen = text_holder(elements, found, by_path)
+    if chosen is None:
+        return ""
+    above, k = set(), chosen
+    while (k := elements[k].parent) >= 0:
+        above.add(k)
+    within = [False] * len(elements)
+    for k, x in enumerate(elements):
+        within[k] = k == chosen or k > 0 and within[x.parent]
+    first = next(k for k, x in enumerate(found) if within[x.element])
+    # A heading may stand before the element that has the text below it.
+    heads = lambda x: elements[chosen].tag not in OWN and HEADING.fullmatch(elements[x.element].tag) and elements[x.element].parent in above
+    return "\n".join(x.text for k, x in enumerate(found) if within[x.element] or k < first and heads(x))
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:

@@ -33,6 +33,19 @@ def test_a_name_alone_does_not_remove_the_text(page):
     assert html_text.main_text(page.format(text)) == text
 
 
+PARAGRAPH = "A paragraph of the text, with commas, marks, and more; it goes on. " * 7
+
+
+def test_text_beside_small_articles_is_found():
+    teasers = "<article><h3>Other</h3><p>A short teaser.</p></article>" * 5
+    page = f"<body><div><h1>Head</h1><p>{PARAGRAPH}</p><p>{PARAGRAPH}</p></div><div>{teasers}</div></body>"
+    assert html_text.main_text(page) == "\n".join(["Head", PARAGRAPH.strip(), PARAGRAPH.strip()])
+
+
+def test_a_long_advert_does_not_replace_a_short_article():
+    assert html_text.main_text(f'<div class="ad">{PARAGRAPH}</div><article><h1>Head</h1><p>Short.</p></article>') == "Head\nShort."
+
+
 def test_every_page_has_a_row(spark):
     pages = spark.createDataFrame([(1, "u", PAGE, "x"), (1, "u", PAGE, "x"), (None, None, None, None)], "page_id long, url string, html string, text string")
     found = html_text.extract_main_text(pages).collect()
