@@ -42,6 +42,12 @@ def test_text_beside_small_articles_is_found():
     assert html_text.main_text(page) == "\n".join(["Head", PARAGRAPH.strip(), PARAGRAPH.strip()])
 
 
+def test_lists_tables_and_quotes_in_the_text_are_kept():
+    inner = "<ul><li>One item.<li>Another.</ul><blockquote><p>Said.</p></blockquote><table><tr><td>1<td>2</table>"
+    expected = [PARAGRAPH.strip(), "One item.", "Another.", "Said.", "1", "2", PARAGRAPH.strip()]
+    assert html_text.main_text(f"<div><p>{PARAGRAPH}</p>{inner}<p>{PARAGRAPH}</p></div>") == "\n".join(expected)
+
+
 def test_a_long_advert_does_not_replace_a_short_article():
     assert html_text.main_text(f'<div class="ad">{PARAGRAPH}</div><article><h1>Head</h1><p>Short.</p></article>') == "Head\nShort."
 
