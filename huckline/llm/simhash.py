@@ -107,7 +107,8 @@ def near_links(prints: DataFrame, distance: int = DISTANCE, crowd: int = 16) ->
     to ``crowd`` of them, their pairs are verified. In a larger crowd pairs would
     grow with its square. There every fingerprint names the words one bit from it:
     two that name the same word are at most 2 bits apart, so linking each to the
-    smallest that names the word links them all, with 65 rows for each.
+    smallest that names the word links them all, with 65 rows for each. For a
+    ``distance`` of 1 each is linked to the words it names that are fingerprints.
     """
     if not 0 <= distance <= 2:
         raise ValueError("Golay keys are sure to meet only up to a distance of 2")
@@ -121,10 +122,13 @@ def near_links(prints: DataFrame, distance: int = DISTANCE, crowd: int = 16) ->
     flips = [F.lit(0)] + [F.lit(1 << k if k < 63 else -1 << 63) for k in range(64)]
     # Up to 1 bit apart, one of the two names the other itself; equal ones are one row already.
     named = crowded.select("fp", F.explode(F.array(*[F.col("fp").bitwiseXOR(x.cast("long")) for x in flips])).alias("word"))
-    least = named.groupBy("word").agg(F.min("fp").alias("a"), F.count("*").alias("n")).where("n > 1")
-    stars = named.join(least, "word").select("a", F.col("fp").alias("b")).where("a != b")
     if distance < 2:
+        others = crowded.select(F.col("fp").alias("word"))
+        stars = named.join(others, "word").select(F.col("word").alias("a"), F.col("fp").alias("b")).where("a < b")
         stars = stars.where(F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= distance)
+    else:
+        least = named.groupBy("word").agg(F.min("fp").alias("a"), F.count("*").alias("n")).where("n > 1")
+        stars = named.join(least, "word").select("a", F.col("fp").alias("b")).where("a != b")
     return pairs.select("x.a", "x.b").unionByName(stars).distinct()
 
 

@@ -91,7 +91,7 @@ def test_near_copies_equal_all_pairs_of_fingerprints(spark):
 
 @pytest.mark.parametrize("distance", [0, 1, 2])
 def test_links_in_a_crowd_join_what_pairs_would(spark, distance):
-    prints = [0, 1, 3, 7, 1 << 63, 1 << 63 | 1 << 40, 1 << 20, 0b11 << 21, 0xFF << 30]
+    prints = [0, 1, 3, 7, 1 << 63, 1 << 63 | 1 << 40, 1 << 20, 0b11 << 21, 0xFF << 30, *(0xFFFF << 44 | x for x in (2, 5, 6, 7))]
     signed = [x - (1 << 64) if x >> 63 else x for x in prints]
     frame = spark.createDataFrame([(x,) for x in signed], "fp long")
     found = {(a, b) for a, b in simhash.near_links(frame, distance, crowd=1).collect()}
