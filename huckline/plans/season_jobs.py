@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from huckline.operators import boxscore, networks, predictions, seasons, serving, trends
 from huckline.plans.pipeline import GamePipeline
-from huckline.session import share_package
 from huckline.sources.tables import read_table
 
 PLAYER_SEASON_COLUMNS = ["season", "player_id", "team", "gp", "goals", "assists", "completions",
@@ -156,12 +155,10 @@ def team_head_to_head_job(spark: SparkSession, root: str, n: int = 10) -> DataFr
 # Networks and predictions.
 
 def pass_network_centrality_job(spark: SparkSession, root: str) -> DataFrame:
-    share_package(spark)
     return networks.pass_network_centrality(GamePipeline.from_root(spark, root).throws)
 
 
 def team_strength_ratings_job(spark: SparkSession, root: str) -> DataFrame:
-    share_package(spark)
     return networks.team_strength_ratings(read_table(spark, root, "season_games"))
 
 

@@ -16,7 +16,7 @@ import shutil
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
@@ -89,6 +89,17 @@ def fresh_workspace(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def work_table(df: DataFrame, name: str) -> DataFrame:
+    """``df`` as a table in the shared work folder, which cuts its lineage.
+
+    What a lost executor held is read again, not computed again. The table stays
+    until whoever owns the checkpoint folder clears it.
+    """
+    path = fresh_workspace(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def share_package(spark: SparkSession) -> None:
     """Sends this package to the Python workers, once for each application.
 
