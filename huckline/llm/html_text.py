@@ -46,10 +46,12 @@ AROUND = set("""ad ads advert adverts advertisement advertising sponsor sponsore
     breadcrumb breadcrumbs sidebar footer contentinfo complementary cookie cookies consent gdpr notice notices popup modal overlay
     comment comments commentlist disqus respond replies share sharing social related recommended newsletter subscribe
     subscription signup login search searchform pagination pager toolbar widget widgets alert dialog""".split())
-#: The same, unless they stand inside the article, where they name its own head.
+#: Words that stand beside those in such names, as in share-buttons or comment-list.
+BESIDE = set("""area bar block box button buttons container content entry form group header icons inline inner item items left link links
+    list main module panel post posts right section slot thread title top unit wrap wrapper""".split())
+#: The same as AROUND, unless they stand inside the article, where they name its own head.
 ABOVE = set("header masthead banner topbar".split())
 PUNCTUATION = re.compile(r"[.,;:!?…。，、；：！？]")
-LIST = re.compile(r"/li(/|$)")
 
 TOKENS = re.compile(
     rf"""<!--.*?(?:-->|\Z)|<({RAW})\b(?:[^>"']|"[^"]*"|'[^']*'|["'])*+>.*?(?:</\1\s*>|\Z)|<(/?)([a-z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*'|["'])*+)>|<[!?/][^>]*>""",
@@ -58,26 +60,56 @@ NAMES = re.compile(r"""\b(class|id|role|style|aria-hidden|hidden)\b(?:\s*=\s*("[
 WORDS = re.compile(r"[a-z]+|[A-Z][a-z]*")
 
 
+class Path(NamedTuple):
+    """The tags from the root to an element, as a number of its own for each such path."""
+
+    number: int
+    listed: bool  # whether a list item is among the tags
+
+
 class Element(NamedTuple):
     tag: str
-    path: str
+    path: Path
     parent: int  # place in the list of elements; the page itself is 0 and has -1
     named: bool  # by class or id as something around the main text
 
 
 class Block(NamedTuple):
-    path: str
+    path: Path
     text: str
     linked: int  # characters inside links
     element: int  # the innermost one that isn't part of a line
 
 
+class Open(NamedTuple):
+    """An element that hasn't ended yet, with what holds for the text right in it."""
+
+    tag: str
+    element: int
+    holder: int  # the innermost element that isn't part of a line
+    out: bool
+    inside: bool  # an article or main element
+    linked: bool
+
+
+def names_surroundings(value: str, inside: bool) -> bool:
+    """Whether a class, id or role speaks of something around the main text.
+
+    Inside the article one word doesn't decide: all words of a name must, so
+    related-work and share-of-market stay while related-posts and share-buttons go.
+    """
+    if not inside:
+        return not (AROUND | ABOVE).isdisjoint(x.lower() for x in WORDS.findall(value))
+    names = ({x.lower() for x in WORDS.findall(name)} for name in value.split())
+    return any(words & AROUND and words <= AROUND | BESIDE for words in names)
+
+
 def left_out(tag: str, attributes: str, inside: bool) -> tuple[bool, bool]:
     """Whether the element is never main text, and whether its class or id names it as around the main text."""
     if tag in NEVER or tag == "header" and not inside:
         return True, False
     named = False
-    if not attributes.strip() or tag in ("html", "body", "main"):
+    if not attributes.strip() or tag in ("html", "body", "main") or inside and HEADING.fullmatch(tag):
         return False, False
     for name, value in NAMES.findall(attributes):
         name, value = name.lower(), value.strip("\"'")
@@ -86,11 +118,10 @@ def left_out(tag: str, attributes: str, inside: bool) -> tuple[bool, bool]:
         if name == "style":
             if "display:none" in value.replace(" ", "").lower():
                 return True, False
-        elif words := {x.lower() for x in WORDS.findall(value)}:
-            if words & AROUND or not inside and words & ABOVE:
-                if name == "role":
-                    return True, False
-                named = True
+        elif names_surroundings(value, inside):
+            if name == "role":
+                return True, False
+            named = True
     return False, named
 
 
@@ -129,10 +160,16 @@ def without_named(elements: list[Element], found: list[Block]) -> list[Block]:
 
 
 def blocks(page: str) -> tuple[list[Element], list[Block]]:
-    """The page's elements, and its blocks of text in order without the elements that are left out."""
+    """The page's elements, and its blocks of text in order without the elements that are left out.
+
+    The time doesn't depend on how deep elements are nested: open ones know what holds
+    for their text, and ``places`` where each tag is open.
+    """
     found: list[Block] = []
-    elements = [Element("", "", -1, False)]
-    open_tags: list[tuple[str, int, bool, bool]] = []  # tag, place in elements, left out, inside an article
+    paths: dict[tuple[int, str], Path] = {}
+    elements = [Element("", Path(0, False), -1, False)]
+    open_tags = [Open("", 0, 0, False, False, False)]
+    places: dict[str, list[int]] = defaultdict(list)
     pieces: list[str] = []
     linked = 0
 
@@ -140,28 +177,30 @@ def blocks(page: str) -> tuple[list[Element], list[Block]]:
         nonlocal linked
         if pieces:
             if text := " ".join("".join(pieces).split()):
-                block = next((x for x in reversed(open_tags) if x[0] not in INLINE), ("", 0, False, False))
-                found.append(Block(elements[block[1]].path, text, linked, block[1]))
+                holder = open_tags[-1].holder
+                found.append(Block(elements[holder].path, text, linked, holder))
             pieces.clear()
             linked = 0
 
     def close(tags: set[str], until: set[str]) -> None:
         """Closes the innermost element of ``tags``, and what is open in it, if no ``until`` stands between."""
-        for k in range(len(open_tags) - 1, -1, -1):
-            if open_tags[k][0] in tags:
-                if any(x[0] not in INLINE for x in open_tags[k:]):
-                    end_block()
-                del open_tags[k:]
-                return
-            if open_tags[k][0] in until:
-                return
+        innermost = lambda names: max((places[x][-1] for x in names if places[x]), default=0)
+        k = innermost(tags)
+        if not k or innermost(until) > k:
+            return
+        # The line goes on if only parts of it end.
+        if open_tags[-1].holder >= open_tags[k].element:
+            end_block()
+        for x in open_tags[k:]:
+            places[x.tag].pop()
+        del open_tags[k:]
 
     def text_until(end: int) -> None:
         nonlocal linked
-        if end > at and not (open_tags and open_tags[-1][2]):
+        if end > at and not open_tags[-1].out:
             text = html.unescape(page[at:end])
             pieces.append(text)
-            if any(x[0] == "a" for x in open_tags):
+            if open_tags[-1].linked:
                 linked += len(text.strip())
 
     at = 0
@@ -182,10 +221,13 @@ def blocks(page: str) -> tuple[list[Element], list[Block]]:
             pieces.append(" ")
         if tag in VOID:
             continue
-        _, parent, out, inside = open_tags[-1] if open_tags else ("", 0, False, False)
-        never, named = (True, False) if out else left_out(tag, token[4], inside)
-        elements.append(Element(tag, f"{elements[parent].path}/{tag}", parent, named))
-        open_tags.append((tag, len(elements) - 1, never, inside or tag in ("article", "main")))
+        above, k = open_tags[-1], len(elements)
+        never, named = (True, False) if above.out else left_out(tag, token[4], above.inside)
+        path = elements[above.element].path
+        path = paths.setdefault((path.number, tag), Path(len(paths) + 1, path.listed or tag == "li"))
+        elements.append(Element(tag, path, above.element, named))
+        places[tag].append(len(open_tags))
+        open_tags.append(Open(tag, k, above.holder if tag in INLINE else k, never, above.inside or tag in OWN, above.linked or tag == "a"))
     text_until(len(page))
     end_block()
     return elements, without_named(elements, found)
@@ -197,7 +239,7 @@ def smooth(values: np.ndarray) -> np.ndarray:
     return (padded[:-2] + 2 * padded[1:-1] + padded[2:]) / 4
 
 
-def text_holder(elements: list[Element], found: list[Block], by_path: dict[str, float]) -> int | None:
+def text_holder(elements: list[Element], found: list[Block], by_path: dict[Path, float]) -> int | None:
     """The element with the best score: what its blocks add up to, times their mean, by character.
 
     More blocks raise the sum, and blocks on paths of little score lower the mean. An
@@ -224,13 +266,14 @@ def main_text(page: str | None) -> str:
     sums = defaultdict(lambda: np.zeros(4))
     for x in found:
         sums[x.path] += (len(x.text), len(PUNCTUATION.findall(x.text)), 1, min(x.linked, len(x.text)))
-    found = [x for x in found if not (sums[x.path][3] > 0.8 * sums[x.path][0] and LIST.search(x.path))]  # menus
+    everything = found
+    found = [x for x in found if not (x.path.listed and sums[x.path][3] > 0.8 * sums[x.path][0])]  # without lists of links
     if not found:
         return ""
     rows = np.array([sums[x.path] for x in found])
     lengths, marks = smooth(rows[:, 0] / rows[:, 2]), smooth(rows[:, 1] / rows[:, 2])
     unlinked = 1 - rows[:, 3] / rows[:, 0]
-    by_path: dict[str, float] = defaultdict(float)
+    by_path: dict[Path, float] = defaultdict(float)
     for x, score in zip(found, lengths * (1 + marks) * unlinked):
         by_path[x.path] = max(by_path[x.path], score)
     chosen = text_holder(elements, found, by_path)
@@ -242,10 +285,14 @@ def main_text(page: str | None) -> str:
     within = [False] * len(elements)
     for k, x in enumerate(elements):
         within[k] = k == chosen or k > 0 and within[x.parent]
-    first = next(k for k, x in enumerate(found) if within[x.element])
+    held = {x for x in found if within[x.element]}
+    places = [k for k, x in enumerate(everything) if x in held]
+    first, last = places[0], places[-1]
+    # Lists of links are menus unless they stand in the article or between parts of the text.
+    kept = lambda k, x: within[x.element] and (x in held or elements[chosen].tag in OWN or first < k < last)
     # A heading may stand before the element that has the text below it.
     heads = lambda x: elements[chosen].tag not in OWN and HEADING.fullmatch(elements[x.element].tag) and elements[x.element].parent in above
-    return "\n".join(x.text for k, x in enumerate(found) if within[x.element] or k < first and heads(x))
+    return "\n".join(x.text for k, x in enumerate(everything) if kept(k, x) or k < first and heads(x))
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:

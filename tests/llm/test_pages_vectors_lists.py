@@ -1,5 +1,7 @@
 """Main text, vector search and URL lists on small rows made up for the tests."""
 
+import random
+import time
 from datetime import datetime
 
 import numpy as np
@@ -7,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from huckline.llm import html_text, url_lists, vector_search
+from tests.llm.rows import prose
 
 PAGE = """<html><body class="with-sidebar"><header><a href=/>Site</a></header><div id="cookie-notice">We use cookies.</div>
 <main><article><header><h1>Title &amp; more</h1></header><p>One <em>two</em>&nbsp;three.<p>Four<br>five &#8212; six
@@ -90,3 +93,41 @@ def test_captures_are_judged_by_the_entries_active_when_fetched(spark):
     assert found.count() == len(captures) and found.where("capture_id = 5").first()["pattern"] == "ok.bad.example"
     assert url_lists.filter_captures(frame, listed.limit(0)).where("blocked").count() == 0
     assert url_lists.filter_captures(frame.limit(0), listed).count() == 0
+
+
+@pytest.mark.parametrize("inner, text", [
+    ('<h2 id="related-work">Related work</h2>', "Related work"), ('<section id="search-methods"><p>We searched.</p></section>', "We searched."),
+    ('<p class="share-of-market">A third of all sales.</p>', "A third of all sales."), ('<h2 id="promotion">Promotion</h2>', "Promotion"),
+    ('<ul><li><a href="1">One source</a><li><a href="2">Another</a></ul>', "One source\nAnother"),
+    ('<div class="ad">Buy!</div>', None), ('<div class="share-buttons"><a>Post</a></div>', None), ('<section id="comments"><p>First, I disagree.</p></section>', None),
+    ('<div class="wide related-posts"><p>More to read.</p></div>', None), ("<form><input>Sign up</form>", None)])
+def test_names_inside_the_article(inner, text):
+    page = f"<body><nav>Menu</nav><article><p>{PARAGRAPH}</p>{inner}<p>{PARAGRAPH}</p></article></body>"
+    assert html_text.main_text(page) == "\n".join(filter(None, [PARAGRAPH.strip(), text, PARAGRAPH.strip()]))
+
+
+def test_lists_of_links_count_only_between_parts_of_the_text():
+    menu = "<ul><li><a>Home</a><li><a>About</a></ul>"
+    assert html_text.main_text(f"<div>{menu}<p>{PARAGRAPH}</p>{menu}<p>{PARAGRAPH}</p>{menu}</div>") == "\n".join([PARAGRAPH.strip(), "Home", "About", PARAGRAPH.strip()])
+
+
+def test_pages_made_of_known_parts():
+    """Whatever surrounds them, exactly the blocks put into the article come back."""
+    pick = random.Random(8)
+    around = ["<nav><a>Menu</a></nav>", '<div class="ad">Buy this, now!</div>', "<aside><p>Beside it.</p></aside>", "<footer>&copy; us</footer>", '<div id="cookie-notice">We use cookies.</div>']
+    for _ in range(200):
+        texts = [prose(pick.random(), pick.randint(1, 60)) + pick.choice([".", "", " & so on", " é"]) for _ in range(pick.randint(1, 12))]
+        marked = ["<{0}>{1}</{0}>".format(pick.choice(["p", "h2", "div", "blockquote"]), x.replace("&", "&amp;").replace(" ", pick.choice([" ", "\n ", " <b></b>"]))) for x in texts]
+        parts = pick.sample(around, pick.randint(0, 5))
+        page = "".join(parts[::2]) + f"<article>{''.join(marked)}</article>" + "".join(parts[1::2])
+        assert html_text.main_text(page) == "\n".join(texts)
+
+
+@pytest.mark.parametrize("tag", ["b", "div", "i></u", "p><b"])
+def test_deep_nesting_costs_no_more_than_length(tag):
+    seconds = []
+    for n in (20_000, 80_000):
+        start = time.process_time()
+        assert len(html_text.main_text(f"<{tag}>t " * n)) == 2 * n - 1
+        seconds.append(time.process_time() - start)
+    assert seconds[1] < 10 * seconds[0] + 0.5
