@@ -167,24 +167,29 @@ def resolve_player_team(throws: DataFrame, pulls: DataFrame, stints: DataFrame,
     their first stint, the offence of their first throw involvement (thrower or
     receiver, by possession and sequence), the pulling team of their first pull.
     The slug comes from the current summary, else the team-season id as text.
+    ``credited`` is false for the missing player of throws, blocks and untimed pulls,
+    whom no box score lists.
     """
+    known = lambda player: F.col(player).isNotNull().alias("credited")
     side_rank = F.when(F.col("side") == "H", 0).otherwise(1)
     cand = [
         blocks.select("game_id", F.col("defender_id").alias("player_id"),
-                      F.col("defense_team_id").alias("team_season_id"),
+                      F.col("defense_team_id").alias("team_season_id"), known("defender_id"),
                       F.struct(F.lit(1).alias("p"), F.col("point_id").alias("a"),
                                side_rank.alias("b"), F.col("ord").alias("c")).alias("rank")),
         stint_members(stints, "side").select(
-            "game_id", "player_id", F.col("team_id").alias("team_season_id"),
+            "game_id", "player_id", F.col("team_id").alias("team_season_id"), F.lit(True).alias("credited"),
             F.struct(F.lit(2).alias("p"), F.col("point_id").alias("a"),
                      F.when(F.col("side") == "A", 0).otherwise(1).alias("b"),
                      F.col("stint_id").alias("c")).alias("rank")),
         throws.select("game_id", F.explode(F.array("thrower_id", "receiver_id")).alias("player_id"),
                       F.col("offense_team_id").alias("team_season_id"),
                       F.struct(F.lit(3).alias("p"), F.col("possession_id").alias("a"),
-                               F.lit(0).alias("b"), F.col("sequence_id").alias("c")).alias("rank")),
+                               F.lit(0).alias("b"), F.col("sequence_id").alias("c")).alias("rank"))
+        .withColumn("credited", known("player_id")),
         pulls.select("game_id", F.col("puller_id").alias("player_id"),
                      F.col("pulling_team_id").alias("team_season_id"),
+                     (F.col("puller_id").isNotNull() | F.coalesce(F.col("hangtime_seconds") != 0, F.lit(False))).alias("credited"),
                      F.struct(F.lit(4).alias("p"), F.col("point_id").alias("a"),
                               F.lit(0).alias("b"), F.col("pull_sequence").alias("c"))
                       .alias("rank")),
@@ -194,12 +199,12 @@ def resolve_player_team(throws: DataFrame, pulls: DataFrame, stints: DataFrame,
         allc = allc.unionByName(c)
     best = (allc.where(F.col("team_season_id").isNotNull())
             .groupBy("game_id", "player_id")
-            .agg(F.min_by("team_season_id", "rank").alias("team_season_id")))
+            .agg(F.min_by("team_season_id", "rank").alias("team_season_id"), F.bool_or("credited").alias("credited")))
     slugs = team_slugs(summaries)
     return (best.join(slugs, ["game_id", "team_season_id"], "left")
             .select("game_id", "player_id",
                     F.coalesce(F.col("slug"), F.col("team_season_id").cast("string")).alias("team"),
-                    "team_season_id"))
+                    "team_season_id", "credited"))
 
 
 def player_box_score(throws: DataFrame, pulls: DataFrame, stints: DataFrame,

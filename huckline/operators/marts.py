@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from huckline.functions.columns import game_season
 from huckline.operators import codes as C
 from huckline.operators.boxscore import stint_members
+from huckline.operators.possessions import team_red_zone
 
 MART_PLAYER_COLUMNS = [
     "game_id", "team_id", "player_id", "seconds_played", "o_points_played",
@@ -167,7 +168,8 @@ def mart_team_game_stats(team_rows: DataFrame, player_mart: DataFrame, stints: D
     points are distinct points with a stint of that line type. O and D
     possessions are the team's offensive possessions in its O and D points;
     ``o_conversion`` and ``break_rate`` are the share of those ending in a goal,
-    ``turnover_rate`` is throwaways per attempt; 4 places, null on 0.
+    ``turnover_rate`` is throwaways per attempt; 4 places, null on 0. Red-zone
+    possessions are those with a throw from the last 20 yards.
     """
     ctx = opponent_context(team_rows, "game_id").withColumnRenamed("game_ext_id", "game_id") \
         .withColumnRenamed("teamSeasonId", "team_id")
@@ -197,7 +199,8 @@ def mart_team_game_stats(team_rows: DataFrame, player_mart: DataFrame, stints: D
     out = (ctx.join(sums.select("game_id"), "game_id", "left_semi")
            .join(sums, ["game_id", "team_id"], "left").fillna(0, summed)
            .join(points, ["game_id", "team_id"], "left")
-           .join(conv, ["game_id", "team_id"], "left"))
+           .join(conv, ["game_id", "team_id"], "left")
+           .join(team_red_zone(throws), ["game_id", "team_id"], "left"))
 
     def rate(n: str, d: str) -> Column:
         return F.round(F.try_divide(F.col(n).cast("double"),
@@ -215,4 +218,6 @@ def mart_team_game_stats(team_rows: DataFrame, player_mart: DataFrame, stints: D
         F.coalesce("o_possessions", F.lit(0)).alias("o_possessions"),
         F.coalesce("d_possessions", F.lit(0)).alias("d_possessions"),
         F.coalesce("o_point_scores", F.lit(0)).alias("o_point_scores"),
-        F.coalesce("d_point_scores", F.lit(0)).alias("d_point_scores"))
+        F.coalesce("d_point_scores", F.lit(0)).alias("d_point_scores"),
+        *[F.coalesce(x, F.lit(0)).alias(x) for x in ("red_zone_possessions", "red_zone_scores")],
+        "red_zone_conversion_rate")

@@ -163,10 +163,7 @@ def player_opportunities_job(spark: SparkSession, root: str) -> DataFrame:
 def resolve_player_team_job(spark: SparkSession, root: str) -> DataFrame:
     p = GamePipeline.from_root(spark, root)
     teams = boxscore.resolve_player_team(p.throws_full, p.pulls, p.stints, p.blocks, p.summaries)
-    # A throwaway has no receiver; only players that the box score credits are kept.
-    credited = p.box.select(F.col("game_id").alias("_game"), F.col("player_id").alias("_player"))
-    return teams.join(credited, (teams["game_id"] == F.col("_game")) & teams["player_id"].eqNullSafe(F.col("_player")),
-                      "left_semi").select("game_id", "player_id", "team")
+    return teams.where("credited").select("game_id", "player_id", "team")
 
 
 def player_box_score_job(spark: SparkSession, root: str) -> DataFrame:
