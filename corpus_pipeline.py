@@ -19,46 +19,55 @@ from huckline.llm.text import key_columns, read_table, written
 
 
 def with_names(documents: DataFrame) -> DataFrame:
-    """Adds two columns without nulls that name a document: its id as text, and its text's hash."""
+    """Each row as one column, so its columns may have any names, and two without nulls that name the document.
+
+    Those are its id as text and its text's hash.
+    """
     doc_id, text_key = key_columns()
-    return documents.select("*", F.coalesce(doc_id.cast("string"), F.lit("")).alias("_id"), text_key.alias("_text"))
+    return documents.select(F.struct("*").alias("document"), F.coalesce(doc_id.cast("string"), F.lit("")).alias("id"), text_key.alias("text_key"))
 
 
 def named(found: DataFrame) -> DataFrame:
-    """The same two columns of an operator's result."""
-    return found.select(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).alias("_id"), F.col("text_key").alias("_text"))
+    """The same two columns of an operator's result, once for each document."""
+    return found.select(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).alias("id"), "text_key").distinct()
 
 
 def keep_known_languages(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
-    """Drops documents without a letter and those whose language is ambiguous."""
-    found = identify_languages(documents, learn_languages(documents))
-    return found.where((F.col("lang_pred") != UNKNOWN) & ~F.col("ambiguous")).select(documents.columns)
+    """Drops documents without a letter, null and empty texts among them, and those whose language is ambiguous."""
+    found = identify_languages(documents.select("text", F.struct("*").alias("document")), learn_languages(documents))
+    return found.where((F.col("lang_pred") != UNKNOWN) & ~F.col("ambiguous")).select("document.*")
 
 
 def drop_near_copies(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
-    """Keeps one document of every group of near copies, the one with the smallest id."""
-    kept = named(near_duplicates(documents).where("first")).distinct()
+    """Keeps one document of every group of near copies, the one with the smallest id.
+
+    Texts without words are near copies of each other. A document without an id stays
+    only if no other of its group has one.
+    """
+    kept = named(near_duplicates(documents).where("first"))
     # Rows equal in id and text are copies too. The window shares the join's partitioning.
-    copy = F.row_number().over(Window.partitionBy("_id", "_text").orderBy("_id"))
-    return with_names(documents).join(kept, ["_id", "_text"], "left_semi").withColumn("_copy", copy).where("_copy = 1").select(documents.columns)
+    copy = F.row_number().over(Window.partitionBy("id", "text_key").orderBy("id"))
+    return with_names(documents).join(kept, ["id", "text_key"], "left_semi").withColumn("copy", copy).where("copy = 1").select("document.*")
 
 
 def cut_repeated_passages(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
-    """Removes passages that occur more than once; n_chars follows the text."""
-    cut = remove_repeats(documents)
+    """Removes passages that occur more than once; n_chars follows the text. Null texts stay null."""
+    rest = F.struct(*[F.col(f"`{x}`") for x in documents.columns if x != "text"])
+    cut = remove_repeats(documents.select("doc_id", "text", rest.alias("document")))
+    new = {"text": F.col("text")}
     if "n_chars" in documents.columns:
-        cut = cut.withColumn("n_chars", F.length("text").cast(documents.schema["n_chars"].dataType))
-    return cut.select(documents.columns)
+        new["n_chars"] = F.length("text").cast(documents.schema["n_chars"].dataType)
+    return cut.select(*[new.get(x, F.col("document").getField(x)).alias(x) for x in documents.columns])
 
 
 def drop_benchmark_leaks(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
-    """Drops documents that hold a passage of a benchmark item."""
-    leaks = named(find_contamination(documents, read_table(spark, folder, "benchmark")).where("n_hit > 0")).distinct()
-    return with_names(documents).join(leaks, ["_id", "_text"], "left_anti").select(documents.columns)
+    """Drops documents that hold a passage of a benchmark item. Null and empty texts hold none."""
+    leaks = named(find_contamination(documents, read_table(spark, folder, "benchmark")).where("n_hit > 0"))
+    return with_names(documents).join(leaks, ["id", "text_key"], "left_anti").select("document.*")
 
 
 def encode(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
-    """Token ids of every document, and the text that they decode to."""
+    """Token ids of every document, and the text that they decode to. Null and empty texts have none."""
     return encode_documents(documents).select("doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids", "decoded")
 
 

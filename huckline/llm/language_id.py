@@ -139,11 +139,12 @@ def identify_languages(documents: DataFrame, code: LanguageCode) -> DataFrame:
     # A text without letters gets an empty one, and its prediction is put aside.
     lettered = has_letter(F.col("text"))
     text = F.when(lettered, F.col("text").cast("string")).otherwise("")
-    found = known.withColumn("_found", predict(text)).withColumn("_lettered", lettered)
-    return found.select(*known.columns,
-                        F.when(F.col("_lettered"), F.col("_found.lang_pred")).otherwise(UNKNOWN).alias("lang_pred"),
-                        F.when(F.col("_lettered"), F.col("_found.score")).otherwise(0.0).alias("score"),
-                        (~F.col("_lettered") | F.col("_found.ambiguous")).alias("ambiguous"))
+    # The input's columns travel as one, whatever they are called.
+    found = documents.select(F.struct(*[F.col(f"`{x}`") for x in known.columns]).alias("document"), predict(text).alias("found"), lettered.alias("lettered"))
+    return found.select("document.*",
+                        F.when(F.col("lettered"), F.col("found.lang_pred")).otherwise(UNKNOWN).alias("lang_pred"),
+                        F.when(F.col("lettered"), F.col("found.score")).otherwise(0.0).alias("score"),
+                        (~F.col("lettered") | F.col("found.ambiguous")).alias("ambiguous"))
 
 
 def held_out(doc_id: Column, parts: int, part: int) -> Column:

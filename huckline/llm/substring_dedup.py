@@ -24,6 +24,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from huckline.llm.text import as_bytes, key_columns, keyed, map_texts, mixed, read_table, same_document, window_hashes, word_hashes, written
 
@@ -207,7 +208,8 @@ def remove_repeats(documents: DataFrame, window: int = WINDOW, bucket_bytes: int
     rest = [F.col(f"`{x}`") for x in whole.columns if x != "text"]
     whole = whole.select(F.struct(*rest).alias("row"), *(x.alias(name) for x, name in zip(key_columns(), ("doc_id", "text_key"))), F.col("text").cast("string").alias("text"))
     joined = whole.join(repeats, same_document(whole, repeats), "left").select("row", "text", "runs")
-    cleaned = map_texts(joined, work, f"row {joined.schema['row'].dataType.simpleString()}, text string, n_words long, n_removed long, kept_sha256 string")
+    schema = StructType([joined.schema["row"]]).add("text", "string").add("n_words", "long").add("n_removed", "long").add("kept_sha256", "string")
+    cleaned = map_texts(joined, work, schema)
     return cleaned.select(*("text" if x == "text" else F.col("row").getField(x).alias(x) for x in names), "n_words", "n_removed", "kept_sha256")
 
 

@@ -1,5 +1,8 @@
 """The corpus pipeline on made-up documents: what each stage drops, and what it leaves alone."""
 
+import pytest
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from tests.llm.rows import ODD, corpus, prose
 
@@ -24,3 +27,18 @@ def test_stages_keep_columns_and_clean_documents(spark, tmp_path):
     assert 400 not in kept["benchmark_leaks"]
     assert all(kept["benchmark_leaks"][k] == text for k, text, _ in clean)
     assert result.count() == len(documents.collect())
+
+
+CLASHES = ["_id", "_text", "_copy", "_found", "id", "text_key", "copy", "document", "found", "lettered", "lang_pred", "score", "ambiguous", "n_removed", "n_hit", "first", "fp", "dotted.name"]
+
+
+@pytest.mark.parametrize("n", [0, 3])
+def test_any_column_name_and_no_documents(spark, tmp_path, n):
+    spark.createDataFrame([(1, prose(50, 20))], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    documents = corpus(spark, [(k, prose(k, 90), "aa") for k in range(n)]).withColumns({name: F.lit(f"kept {name}") for name in CLASHES})
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        result = stage(spark, documents, str(tmp_path))
+        assert result.columns == documents.columns
+        assert sorted(map(str, result.collect())) == sorted(map(str, documents.collect()))
+        documents = result
+    assert corpus_pipeline.encode(spark, documents, str(tmp_path)).count() == n
