@@ -10,7 +10,8 @@ maximal repeats, whose words are removed.
 Looking up means meeting by hash. Windows are too many for a row each, so a row
 holds, packed, the hashes that one chunk of documents sends to one bucket. The
 answer names places in the chunk, and the chunk's directory turns them into
-places in documents.
+places in documents. A chunk sends each hash once, however many of its documents
+share a passage.
 """
 
 from __future__ import annotations
@@ -30,7 +31,7 @@ from huckline.llm.text import as_bytes, key_columns, keyed, map_texts, mixed, re
 
 WINDOW = 35
 WORD = re.compile(rb"[^\x20\x09-\x0D]+")
-DIRECTORY = "doc_ids array<bigint>, text_keys array<bigint>, starts array<int>"
+DIRECTORY = "doc_ids array<bigint>, text_keys array<bigint>, starts array<int>, waiting binary"
 SENT = f"chunk long, bucket int, anchors int, hashes binary, places binary, {DIRECTORY}"
 ANSWER = f"chunk long, places binary, {DIRECTORY}"
 RUNS = "doc_id long, text_key long, runs binary"
@@ -50,21 +51,41 @@ def covered(runs: np.ndarray, n: int, before: int = 0, after: int = 0) -> np.nda
     return steps[:-1].cumsum() > 0
 
 
-def packed(chunk: int, n_buckets: int, batch: pa.RecordBatch, starts: list[int], hashes: np.ndarray, buckets: np.ndarray, anchors: np.ndarray, places: np.ndarray) -> pa.RecordBatch:
-    """One row for each bucket that gets any of the hashes, anchors first, and the chunk's directory."""
+def settled(hashes: np.ndarray, anchors: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """What a chunk knows by itself, so that it sends each hash just once.
+
+    Returns which places equal another anchor of the chunk, the one place of each
+    distinct hash that is sent, an anchor if there is one, and (place, sent place) for
+    the others that have to wait for that one's answer.
+    """
+    _, first, number = np.unique(hashes, return_index=True, return_inverse=True)
+    known = np.bincount(number, anchors, len(first))[number] > anchors
+    places = np.flatnonzero(anchors)
+    groups, at = np.unique(number[places], return_index=True)
+    first[groups] = places[at]
+    waiting = np.flatnonzero(~known & (first[number] != np.arange(len(hashes))))
+    return known, first, np.stack([waiting, first[number[waiting]]], axis=1)
+
+
+def packed(chunk: int, n_buckets: int, batch: pa.RecordBatch, starts: list[int], hashes: np.ndarray, buckets: np.ndarray, anchors: np.ndarray, places: np.ndarray, known: np.ndarray, waiting: np.ndarray) -> pa.RecordBatch:
+    """One row for each bucket that gets any of the hashes, anchors first, and the chunk's directory.
+
+    That also has the ``known`` places and those ``waiting`` for the answer to another.
+    """
     order = np.lexsort((~anchors, buckets))
     sizes = np.bincount(buckets, minlength=n_buckets)
     first = np.bincount(buckets[anchors], minlength=n_buckets)
     used = np.flatnonzero(sizes)
     ends = sizes.cumsum()
     hashes, places = hashes[order], places[order].astype(np.uint32)
-    cut = lambda x: [x[ends[b] - sizes[b]: ends[b]].tobytes() for b in used] + [None]
+    cut = lambda x: [x[ends[b] - sizes[b]: ends[b]].tobytes() for b in used]
     only_last = lambda x, kind: pa.array([None] * len(used) + [x], pa.list_(kind))
     return pa.RecordBatch.from_arrays(
         [pa.array([chunk] * (len(used) + 1), pa.int64()), pa.array([*used, chunk % n_buckets], pa.int32()), pa.array([*first[used], 0], pa.int32()),
-         pa.array(cut(hashes), pa.binary()), pa.array(cut(places), pa.binary()),
-         only_last(batch.column("doc_id").to_pylist(), pa.int64()), only_last(batch.column("text_key").to_pylist(), pa.int64()), only_last(starts, pa.int32())],
-        ["chunk", "bucket", "anchors", "hashes", "places", "doc_ids", "text_keys", "starts"])
+         pa.array(cut(hashes) + [None], pa.binary()), pa.array(cut(places) + [known.astype(np.uint32).tobytes()], pa.binary()),
+         only_last(batch.column("doc_id").to_pylist(), pa.int64()), only_last(batch.column("text_key").to_pylist(), pa.int64()), only_last(starts, pa.int32()),
+         pa.array([None] * len(used) + [waiting.astype(np.uint32).tobytes()], pa.binary())],
+        ["chunk", "bucket", "anchors", "hashes", "places", "doc_ids", "text_keys", "starts", "waiting"])
 
 
 def chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch, np.ndarray, np.ndarray]]:
@@ -92,7 +113,7 @@ def met(df: DataFrame, send: Callable, kind: type, name: str, alike: Callable) -
         places = [np.frombuffer(x.as_buffer(), np.uint32)[hit].tobytes() for x, hit in zip(rows.column("places"), picked)]
         told = pa.table({"chunk": rows.column("chunk"), "places": pa.array(places, pa.binary())})
         told = told.filter(pa.array([bool(x) for x in places], pa.bool_()))
-        directory = table.filter(table.column("hashes").is_null()).select(["chunk", "places", "doc_ids", "text_keys", "starts"])
+        directory = table.filter(table.column("hashes").is_null()).select(["chunk", "places", "doc_ids", "text_keys", "starts", "waiting"])
         return pa.concat_tables([directory, told], promote_options="default")
 
     def by_document(table: pa.Table) -> pa.Table:
@@ -100,7 +121,9 @@ def met(df: DataFrame, send: Callable, kind: type, name: str, alike: Callable) -
         directory = table.filter(table.column("doc_ids").is_valid())
         out = [], [], []
         if found:
-            places = np.sort(np.concatenate([np.frombuffer(x, np.uint32) for x in found])).astype(np.int64)
+            places = np.concatenate([np.frombuffer(x, np.uint32) for x in found])
+            waiting = np.frombuffer(directory.column("waiting")[0].as_buffer(), np.uint32).reshape(-1, 2)
+            places = np.unique(np.append(places, waiting[np.isin(waiting[:, 1], places), 0])).astype(np.int64)
             ids, keys, starts = (directory.column(x)[0].as_py() for x in ("doc_ids", "text_keys", "starts"))
             edges = np.searchsorted(places, [*starts, 1 << 32])
             for k in np.flatnonzero(np.diff(edges)):
@@ -121,8 +144,11 @@ def anchor_hits(documents: DataFrame, block: int, n_buckets: int) -> DataFrame:
         for chunk, batch, words, starts in chunks(batches):
             hashes, places = whole_windows(words, starts, block)
             in_document = places - np.repeat(starts[:-1], np.diff(starts))[places]
+            anchors = in_document % block == 0
+            known, sent, waiting = settled(hashes, anchors)
+            rest = hashes[sent]
             # The bucket's number and 32 more bits: a chance hit only means a window compared in vain.
-            yield packed(chunk, n_buckets, batch, starts[:-1].tolist(), hashes.astype(np.uint32), (hashes >> np.uint64(32)).astype(np.int64) % n_buckets, in_document % block == 0, places)
+            yield packed(chunk, n_buckets, batch, starts[:-1].tolist(), rest.astype(np.uint32), (rest >> np.uint64(32)).astype(np.int64) % n_buckets, anchors[sent], places[sent], places[known], places[waiting])
 
     def alike(hashes: list[np.ndarray], anchors: list[int]) -> list[np.ndarray]:
         index, counts = np.unique(np.concatenate([x[:n] for x, n in zip(hashes, anchors)] or [np.empty(0, np.uint32)]), return_counts=True)
@@ -148,8 +174,11 @@ def repeated_windows(documents: DataFrame, hits: DataFrame, window: int, block:
             near = covered(np.concatenate(runs), len(words), before=window - block)[places]
             # A second, independent hash deals the windows out, so two that meet agree in more than 64 bits.
             second, _ = whole_windows(mixed(words + np.uint64(1)), starts, window)
-            buckets = (second[near] >> np.uint64(1)).astype(np.int64) % n_buckets
-            yield packed(chunk, n_buckets, batch, starts[:-1].tolist(), hashes[near], buckets, np.zeros(near.sum(), bool), places[near])
+            hashes, second, places = hashes[near], second[near], places[near]
+            # Both hashes together, as for windows that meet in a bucket.
+            known, sent, waiting = settled(mixed(hashes) ^ second, np.ones(len(hashes), bool))
+            buckets = (second[sent] >> np.uint64(1)).astype(np.int64) % n_buckets
+            yield packed(chunk, n_buckets, batch, starts[:-1].tolist(), hashes[sent], buckets, np.zeros(len(sent), bool), places[sent], places[known], places[waiting])
 
     def alike(hashes: list[np.ndarray], _: list[int]) -> list[np.ndarray]:
         index, counts = np.unique(np.concatenate([np.empty(0, np.uint64), *hashes]), return_counts=True)

@@ -198,3 +198,19 @@ def test_empty_tables(spark):
     assert gated_lm.score_documents(corpus(spark, ODD), F.lit(True)).where("score < 0").count() == len(ODD)
     code = language_id.learn_languages(none)
     assert {x["lang_pred"] for x in language_id.identify_languages(corpus(spark, ODD), code).collect()} == {"und"}
+
+
+def test_a_chunk_sends_each_window_once():
+    """However many documents of a chunk share a passage, and wherever it stands in them."""
+    for n, shift in ((20, 1), (300, 1), (300, 0)):
+        footer, own = np.arange(60, dtype=np.uint64), np.arange(1000, 1000 + 36 * n, dtype=np.uint64)
+        words = np.concatenate([np.append(own[36 * k: 36 * k + 36 - shift * k % 18], footer) for k in range(n)])
+        starts = np.cumsum([0] + [96 - shift * k % 18 for k in range(n)])[:-1]
+        anchors = (np.arange(len(words)) - np.repeat(starts, np.diff(np.append(starts, len(words))))) % 18 == 0
+        known, sent, waiting = substring_dedup.settled(words, anchors)
+        assert sorted(words[sent]) == sorted({*words})
+        assert {*words[anchors]} == {*words[sent][anchors[sent]]}
+        copies = Counter(words[anchors].tolist())
+        assert known.tolist() == [copies[x] > a for x, a in zip(words.tolist(), anchors.tolist())]
+        assert (words[waiting[:, 0]] == words[waiting[:, 1]]).all() and {*waiting[:, 1]} <= {*sent}
+        assert {*np.flatnonzero(known), *sent, *waiting[:, 0]} == {*range(len(words))}
