@@ -25,6 +25,27 @@ from huckline.llm.text import keyed, map_texts, read_table
 
 FILE = "word_bpe_49k.json"
 
+# The tokenizers library splits and composes texts by older Unicode tables than Python
+# has, and lower-cases by newer ones. These are the code points (hexadecimal) that differ.
+#: Combining marks that the library takes for characters of their own.
+LATE_MARKS = """7fd 898-89f 8ca-8d3 9fe c3c d3b-d3c eba 1715 1abf-1ace 1df6-1dfa a82c 10d24-10d27 10eab-10eac
+    10efd-10eff 10f46-10f50 10f82-10f85 11070 1133b 1145e 11839-1183a 11930 1193d-1193e 11943 119e0 11a34 11a47
+    11a99 11d42 11d44-11d45 11d97 11f41-11f42 16ff0-16ff1 1e08f 1e130-1e136 1e2ae 1e2ec-1e2ef 1e4ec-1e4ef"""
+#: Letters and digits that the library takes for neither.
+LATE_LETTERS = """558 58b-58c 88f c5c cdc 208f 209d-209f a7ce-a7cf a7d2 a7d4 a7dd a7e2 a7f1 ab6c-ab6d 107bb-107bf
+    10940-10959 10ec5-10ec7 10ed9-10eee 11b0a 11db0-11ddb 11de0-11de9 11df1 1246f 12475-1247f 12550-12686 16ea0-16eb8
+    16ebb-16ed3 16ff2-16ff6 187f8-187ff 18cd6-18cda 18d09-18d20 18d80-18df2 18e00-19191 191a0-191d2 1b123-1b128
+    1b168 1d6a6 1df1f-1df24 1df2b-1df81 1df90-1df96 1dfcd-1dfff 1e6c0-1e6de 1e6e0-1e6e2 1e6e4-1e6e5 1e6e7-1e6ed
+    1e6f0-1e6f4 1e6fe-1e6ff 2b73a-2b73f 2b81e 2cea2-2cead 323b0-33479 3d000-3fc3f"""
+#: Capitals that only the library knows: first, last, and how far their small letters are.
+LATE_CAPITALS = ((0x1C89, 0x1C89, 1), (0xA7CB, 0xA7CB, -42343), (0xA7CC, 0xA7CC, 1), (0xA7CE, 0xA7CE, 1), (0xA7D2, 0xA7D2, 1), (0xA7D4, 0xA7D4, 1),
+                 (0xA7DA, 0xA7DA, 1), (0xA7DC, 0xA7DC, -42561), (0x10D50, 0x10D65, 32), (0x16EA0, 0x16EB8, 27))
+
+
+def any_of(code_points: str) -> str:
+    """A pattern for one of the characters in a list of hexadecimal code points and ranges."""
+    return "[" + "".join("-".join(chr(int(x, 16)) for x in part.split("-")) for part in code_points.split()) + "]"
+
 
 def vocabulary_bytes(path: str | None = None) -> bytes:
     """The vocabulary file; by default the one in the folder that TOKENIZER_DIR names."""
@@ -46,9 +67,12 @@ def byte_letters() -> list[str]:
 class Recent(dict):
     """Results of ``find`` for the keys asked for lately, in bounded memory.
 
-    When ``most`` new keys have come, the older half is forgotten.
+    When ``most`` new keys have come, the older half is forgotten. Keys longer than
+    ``LONGEST`` are not kept.
     """
 
+    LONGEST = 200
+
     def __init__(self, find: Callable, most: int):
         super().__init__()
         self.find, self.most, self.older = find, most, {}
@@ -57,6 +81,8 @@ class Recent(dict):
         value = self.older.get(key)
         if value is None:
             value = self.find(key)
+        if len(key) > self.LONGEST:
+            return value
         if len(self) >= self.most:
             self.older = dict(self)
             self.clear()
@@ -69,7 +95,8 @@ class WordSplitter:
 
     Special strings of the vocabulary are found in the text as it is; the rest
     is composed (NFC), lower-cased letter by letter and split by the file's
-    pattern. No piece crosses white space.
+    pattern, all by the Unicode tables of the tokenizers library. No piece crosses
+    white space.
     """
 
     def __init__(self, spec: dict):
@@ -82,6 +109,8 @@ class WordSplitter:
         # White space to the pattern is what Unicode calls so; str.split() also cuts at these four.
         self.not_space = re.compile("[\x1c-\x1f]")
         self.spaces = regex.compile(r"\s+")
+        self.late_marks, self.late_letters = re.compile(f"({any_of(LATE_MARKS)})"), re.compile(any_of(LATE_LETTERS))
+        self.small = {x: x + far for first, last, far in LATE_CAPITALS for x in range(first, last + 1)}
 
     def chunks(self, text: str) -> list[str]:
         return self.spaces.split(text) if self.not_space.search(text) else text.split()
@@ -95,7 +124,14 @@ class WordSplitter:
             if k % 2:
                 yield self.special[part]
             elif part:
-                yield from self.pieces.findall(unicodedata.normalize("NFC", part).replace("Σ", "σ").lower())
+                yield from self.pieces.findall(part.lower()) if part.isascii() else self.beyond_ascii(part)
+
+    def beyond_ascii(self, part: str) -> Iterator[str]:
+        """Composed, lower-cased and split."""
+        text = "".join(unicodedata.normalize("NFC", x) for x in self.late_marks.split(part))
+        text = text.translate(self.small).replace("Σ", "σ").lower()
+        # Split where the pattern would if late letters were symbols, as those for private use are.
+        return (text[x.start(): x.end()] for x in self.pieces.finditer(self.late_letters.sub("\ue000", text)))
 
 
 class WordPairEncoder:

@@ -11,18 +11,18 @@ begins some token. So a state keeps that open stretch of bytes and, for each of
 its places, the last token up to there and how many tokens fewer it took.
 Whether two tokens may stand side by side follows from the merges.
 
-Texts are read in chunks of fixed length. A chunk maps the state it is entered
-in to the state it ends in and a count. Since white space leads every state back
-to the start, this map is short to write: the characters before the first white
-space, the count up to the last one, and the characters after it. Maps compose
-associatively, and a tree of compositions gives the whole text's count.
+A text is a run of such symbols, cut into chunks of fixed length wherever that falls.
+A chunk maps the state it is entered in to the state it ends in and the tokens it
+emits. Maps compose associatively, so a tree of compositions, pair by pair, gives
+the whole text's count. The end of a word leads every state back to the first, so
+words that lie within a chunk add the same to its map whatever state it is entered in.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from functools import lru_cache
-from typing import NamedTuple
+from array import array
+from collections.abc import Callable, Iterable, Iterator
+from functools import cache, lru_cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -35,12 +35,26 @@ CHUNK = 1 << 16
 TOKEN_LIMIT = 2048
 
 
-class ChunkMap(NamedTuple):
-    """What reading a chunk does, whatever state it is entered in."""
+#: Symbols: a byte, a byte that ends its word (ENDS + byte), a special string of the vocabulary.
+ENDS, SPECIAL = 256, 512
 
-    head: str
-    tokens: int
-    tail: str | None  # None: the chunk has no white space, all of it is head
+#: What was read since the last sure token, and for each of its places the last token and how many fewer there were.
+State = tuple[tuple[int, ...], tuple[tuple[int, int], ...]]
+FIRST: State = ((), ((-1, 0),))
+#: From the state a chunk is entered in to the one it ends in and the tokens it emits.
+StateMap = Callable[[State], tuple[State, int]]
+
+
+def composed(first: StateMap, second: StateMap) -> StateMap:
+    """The map of two chunks in a row."""
+
+    @cache
+    def both(state: State) -> tuple[State, int]:
+        between, tokens = first(state)
+        end, more = second(between)
+        return end, tokens + more
+
+    return both
 
 
 class CountingTransducer:
@@ -70,14 +84,19 @@ class CountingTransducer:
                     at = self.next[at][x]
                 self.token[at] = token
         self.start_anew()
-        self.chunks = Recent(self.count_chunk, remembered)
+        self.pieces = Recent(self.measured, remembered)
 
     def start_anew(self) -> None:
         """Forgets all states but the first, which has read nothing."""
-        first = ((), ((-1, 0),))
-        self.numbers, self.states = {first: 0}, [first]
+        self.numbers, self.states = {FIRST: 0}, [FIRST]
         self.steps: dict[int, tuple[int, int]] = {}
 
+    def number(self, state: State) -> int:
+        if (number := self.numbers.get(state)) is None:
+            self.numbers[state] = number = len(self.states)
+            self.states.append(state)
+        return number
+
     def may_follow(self, pair: tuple[int, int]) -> bool:
         """Whether the two tokens, side by side, are what their joined text is encoded to."""
         left, right = pair
@@ -85,8 +104,10 @@ class CountingTransducer:
 
     def step(self, state: int, symbol: int) -> tuple[int, int]:
         """Compiles the transition: the state it leads to and the tokens it emits."""
+        if symbol == SPECIAL:
+            return 0, 1
         symbols, ends = self.states[state]
-        symbols = (*symbols, symbol)
+        symbols = (*symbols, self.rules.last[symbol - ENDS] if symbol >= ENDS else self.rules.inner[symbol])
         found, openings = None, len(symbols)
         for k in range(len(symbols)):  # the longest first: a token from place k to here
             at = 0
@@ -104,54 +125,73 @@ class CountingTransducer:
                 if found is not None and openings <= k:
                     break
         token, grown = found
-        ends = (*((t, n - grown) for t, n in ends[openings:]), (token, 0))
-        key = (symbols[openings:], ends)
-        if (number := self.numbers.get(key)) is None:
-            self.numbers[key] = number = len(self.states)
-            self.states.append(key)
-        return number, grown
-
-    def count_word(self, word: str) -> int:
+        if symbol >= ENDS:
+            return 0, grown
+        return self.number((symbols[openings:], (*((t, n - grown) for t, n in ends[openings:]), (token, 0)))), grown
+
+    def read(self, state: State, symbols: Iterable[int]) -> tuple[State, int]:
+        """The state that the symbols lead to and the tokens they emit."""
         if len(self.states) > self.most_states:
             self.start_anew()
-        raw, steps, inner = word.encode(), self.steps, self.rules.inner
-        state = total = 0
-        for byte in raw[:-1]:
-            key = state << 9 | byte
+        steps, at, total = self.steps, self.number(state), 0
+        for symbol in symbols:
+            key = at << 10 | symbol
             if (found := steps.get(key)) is None:
-                found = steps[key] = self.step(state, inner[byte])
-            state, grown = found
+                found = steps[key] = self.step(at, symbol)
+            at, grown = found
             total += grown
-        key = state << 9 | 256 | raw[-1]  # the word's last byte is a symbol of its own
-        if (found := steps.get(key)) is None:
-            found = steps[key] = self.step(state, self.rules.last[raw[-1]])
-        return total + found[1]
-
-    def count_chunk(self, chunk: str) -> int:
-        return sum(1 if isinstance(x, int) else self.count_word(x) for x in self.rules.splitter.words(chunk))
-
-    def map_of(self, text: str) -> ChunkMap:
-        head, *words = self.rules.splitter.spaces.split(text)
-        if not words:
-            return ChunkMap(head, 0, None)
-        tail = words.pop()
-        return ChunkMap(head, sum(map(self.chunks.__getitem__, words)), tail)
-
-    def composed(self, a: ChunkMap, b: ChunkMap) -> ChunkMap:
-        """First ``a``, then ``b``."""
-        if a.tail is None:
-            return ChunkMap(a.head + b.head, b.tokens, b.tail)
-        if b.tail is None:
-            return ChunkMap(a.head, a.tokens, a.tail + b.head)
-        return ChunkMap(a.head, a.tokens + self.chunks[a.tail + b.head] + b.tokens, b.tail)
-
-    def count(self, text: str, chunk: int = CHUNK) -> int:
-        if len(text) <= chunk:
-            return sum(map(self.chunks.__getitem__, self.rules.splitter.chunks(text)))
-        maps = [self.map_of(text[k: k + chunk]) for k in range(0, len(text), chunk)]
+        return self.states[at], total
+
+    def symbols(self, piece: str) -> array:
+        """Of a piece of text without white space."""
+        found = array("H")
+        for word in self.rules.splitter.words(piece):
+            if isinstance(word, int):
+                found.append(SPECIAL)
+            else:
+                found.extend(word.encode())
+                found[-1] += ENDS
+        return found
+
+    def measured(self, piece: str) -> tuple[int, int]:
+        """How many symbols and how many tokens the piece has."""
+        symbols = self.symbols(piece)
+        return len(symbols), self.read(FIRST, symbols)[1]
+
+    def map_of(self, symbols: array, tokens: int) -> StateMap:
+        """Of a chunk: ``symbols`` of words that it may cut, and the tokens of its other words."""
+
+        @cache
+        def chunk(state: State) -> tuple[State, int]:
+            end, more = self.read(state, symbols)
+            return end, tokens + more
+
+        return chunk
+
+    def maps(self, text: str, length: int) -> Iterator[StateMap]:
+        """Of every ``length`` symbols of the text."""
+        cut, tokens, room = array("H"), 0, length
+        for piece in self.rules.splitter.chunks(text):
+            if len(piece) <= Recent.LONGEST:
+                size, n = self.pieces[piece]
+                if size <= room:
+                    room -= size
+                    tokens += n
+                    continue
+            symbols, at = self.symbols(piece), 0
+            while len(symbols) - at > room:
+                yield self.map_of(cut + symbols[at: at + room], tokens)
+                at += room
+                cut, tokens, room = array("H"), 0, length
+            cut += symbols[at:]
+            room -= len(symbols) - at
+        yield self.map_of(cut, tokens)
+
+    def count(self, text: str, length: int = CHUNK) -> int:
+        maps = [*self.maps(text, length)]
         while len(maps) > 1:
-            maps = [self.composed(*maps[k: k + 2]) if k + 1 < len(maps) else maps[k] for k in range(0, len(maps), 2)]
-        return maps[0].tokens + self.chunks[maps[0].head] + self.chunks[maps[0].tail or ""]
+            maps = [composed(*maps[k: k + 2]) if k + 1 < len(maps) else maps[k] for k in range(0, len(maps), 2)]
+        return maps[0](FIRST)[1]
 
 
 @lru_cache(maxsize=1)

@@ -3,6 +3,7 @@
 import hashlib
 import math
 import os
+import random
 import re
 from collections import Counter
 
@@ -50,6 +51,30 @@ def test_token_counts_equal_the_library_in_chunks_of_any_length(spark, library):
         assert {counter.count(text, n) for n in (1, 2, 7, 1000)} == {len(library.encode(text, add_special_tokens=False).ids)}
 
 
+def test_any_characters_are_encoded_and_counted_as_the_library_does(spark, library):
+    """Marks, letters and capitals that Unicode tables of different years disagree on, too."""
+    pick = random.Random(5)
+    late = [chr(int(x.split("-")[0], 16)) for x in (bpe.LATE_MARKS + " " + bpe.LATE_LETTERS).split()] + [chr(x[0]) for x in bpe.LATE_CAPITALS]
+    letters = late * 5 + [*map(chr, range(1, 0x3400))] + [*"aeiouAE \u0301\u0323'st"] * 50 + ["<|endoftext|>"] * 100
+    encoder, counter = bpe.WordPairEncoder(bpe.vocabulary_bytes()), token_counts.CountingTransducer(bpe.vocabulary_bytes())
+    for _ in range(1500):
+        text = "".join(pick.choices(letters, k=pick.randint(1, 30)))
+        ids = library.encode(text, add_special_tokens=False).ids
+        assert encoder.encode(text) == ids, ascii(text)
+        assert {counter.count(text, n) for n in (1, 5, 1000)} == {len(ids)}, ascii(text)
+
+
+def test_chunk_maps_compose_in_any_order():
+    counter = token_counts.CountingTransducer(bpe.vocabulary_bytes())
+    text = "unbelievably" * 30 + " and " + prose(3, 50)
+    a, b, c, *_ = counter.maps(text, 100)
+    left = token_counts.composed(token_counts.composed(a, b), c)
+    right = token_counts.composed(a, token_counts.composed(b, c))
+    for state in {token_counts.FIRST, a(token_counts.FIRST)[0], b(a(token_counts.FIRST)[0])[0]}:
+        assert left(state) == right(state)
+    assert left(token_counts.FIRST) == counter.read(token_counts.FIRST, counter.symbols(text.split()[0])[:300])
+
+
 def test_repeated_windows_are_removed_from_all_copies(spark):
     rows = ODD + [(10, prose(4, 40) + " " + SHARED[: SHARED.index(" ", 150)]), (11, "x " * 36), (12, prose(5, 35)), (13, prose(5, 34)), (14, "y " + prose(5, 35))]
     texts = [(text or "").encode().split() for _, text in rows]
