@@ -3,8 +3,9 @@
 List entries are dated changes: from its date on, a pattern is blocked, allowed or
 no longer listed, until the list changes that pattern again. They become validity
 intervals, and an as-of join evaluates every capture against the intervals that
-hold its fetch time. Captures and intervals meet by pattern and month, so that
-neither a popular host nor a pattern that changes often gathers in one place.
+hold its fetch time. Captures and intervals meet by pattern and month. A pattern
+that many captures have, such as ``com``, is left out before they meet if no list
+names it, and spread over several parts if one does.
 """
 
 from __future__ import annotations
@@ -12,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from huckline.llm.text import written
+
 URL = r"^\s*[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]+)(?::\d*)?([^?#\s]*)"
 
 
@@ -44,6 +47,26 @@ def validity_intervals(entries: DataFrame) -> DataFrame:
     return known.withColumn("valid_to", later).where("action != 'remove'")
 
 
+def spread(keys: DataFrame, intervals: DataFrame, share: int = 1000) -> tuple[DataFrame, DataFrame]:
+    """Both sides with a ``part`` to join on beside pattern and month.
+
+    A pattern's month with more than one in ``share`` of all keys is split into
+    parts of about that size, each of which gets all its intervals. There are fewer
+    than ``share`` of those, so they are broadcast. Its keys are dropped if nothing
+    lists it.
+    """
+    at = ["pattern", "month"]
+    counts = written(keys.groupBy(*at).agg(F.count("*").alias("n")), "pattern_counts")
+    total = counts.agg(F.sum("n")).first()[0] or 0
+    crowded = counts.where(F.col("n") * share > total).join(intervals.select(*at, F.lit(True).alias("listed")).distinct(), at, "left")
+    parts = F.when(F.col("listed"), F.ceil(F.col("n") * share / F.lit(max(total, 1)))).otherwise(0).cast("int")
+    crowded = F.broadcast(written(crowded.select(*at, parts.alias("parts")), "crowded_patterns"))
+    one = F.coalesce("parts", F.lit(1))
+    keys = keys.join(crowded, at, "left").where(one > 0).withColumn("part", F.pmod(F.xxhash64("url", "fetched_at"), one).cast("int"))
+    intervals = intervals.join(crowded, at, "left").where(one > 0).withColumn("part", F.explode(F.sequence(F.lit(0), one - 1)))
+    return keys.drop("parts"), intervals.drop("parts")
+
+
 def filter_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
     """Whether each capture was blocked at its fetch time, and by which entry.
 
@@ -66,9 +89,10 @@ def filter_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
     intervals = intervals.where(F.col("valid_from") <= F.lit(until)).withColumn("month", F.explode(F.sequence(month("valid_from"), month(last), F.expr("INTERVAL 1 MONTH"))))
 
     # Equal captures share one evaluation, which also gathers a popular page's.
-    asked = captures.where("url IS NOT NULL AND fetched_at IS NOT NULL").select("url", "fetched_at").distinct()
+    asked = written(captures.where("url IS NOT NULL AND fetched_at IS NOT NULL").select("url", "fetched_at").distinct(), "asked")
     keys = asked.select("*", month("fetched_at").alias("month"), F.explode(patterns_of(F.col("url"), F.lit(int(depth)))).alias("pattern"))
-    active = keys.join(intervals, ["pattern", "month"]).where("valid_from <= fetched_at AND (valid_to IS NULL OR fetched_at < valid_to)")
+    keys, intervals = spread(keys, intervals)
+    active = keys.join(intervals, ["pattern", "month", "part"]).where("valid_from <= fetched_at AND (valid_to IS NULL OR fetched_at < valid_to)")
     entry = F.struct("list_name", "pattern", "action", "valid_from")
     order = F.struct(-F.length("pattern"), F.when(F.col("action") == "block", 0).otherwise(1), "list_name")
     decided = active.groupBy("url", "fetched_at").agg(F.min_by(entry, order).alias("entry"))

@@ -95,6 +95,17 @@ def test_captures_are_judged_by_the_entries_active_when_fetched(spark):
     assert url_lists.filter_captures(frame.limit(0), listed).count() == 0
 
 
+def test_patterns_of_many_captures_are_spread_or_left_out(spark):
+    keys = spark.range(3000).selectExpr("concat('u', id) AS url", "timestamp'2024-01-02' AS fetched_at", "date'2024-01-01' AS month",
+                                        "CASE WHEN id % 3 = 0 THEN 'com' WHEN id % 3 = 1 THEN 'big.com' ELSE concat(id, '.com') END AS pattern")
+    intervals = spark.createDataFrame([("big.com", "a"), ("big.com", "b"), ("2.com", "a"), ("none.com", "a")], "pattern string, list_name string").selectExpr("*", "date'2024-01-01' AS month")
+    left, right = url_lists.spread(keys, intervals, share=100)
+    assert left.where("pattern = 'com'").count() == 0 and left.count() == 2000
+    assert left.where("pattern = 'big.com'").groupBy("part").count().agg(F.max("count")).first()[0] < 70
+    met = left.join(right, ["pattern", "month", "part"]).groupBy("pattern", "list_name").count().collect()
+    assert {tuple(x) for x in met} == {("big.com", "a", 1000), ("big.com", "b", 1000), ("2.com", "a", 1)}
+
+
 @pytest.mark.parametrize("inner, text", [
     ('<h2 id="related-work">Related work</h2>', "Related work"), ('<section id="search-methods"><p>We searched.</p></section>', "We searched."),
     ('<p class="share-of-market">A third of all sales.</p>', "A third of all sales."), ('<h2 id="promotion">Promotion</h2>', "Promotion"),
