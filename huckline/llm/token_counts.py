@@ -21,8 +21,10 @@ words that lie within a chunk add the same to its map whatever state it is enter
 from __future__ import annotations
 
 from array import array
+from bisect import bisect_left
 from collections.abc import Callable, Iterable, Iterator
 from functools import cache, lru_cache
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -37,6 +39,8 @@ TOKEN_LIMIT = 2048
 
 #: Symbols: a byte, a byte that ends its word (ENDS + byte), a special string of the vocabulary.
 ENDS, SPECIAL = 256, 512
+#: The size given to long pieces, which are read symbol by symbol where chunks may cut them.
+NO_FIT = 1 << 96
 
 #: What was read since the last sure token, and for each of its places the last token and how many fewer there were.
 State = tuple[tuple[int, ...], tuple[tuple[int, int], ...]]
@@ -142,9 +146,8 @@ class CountingTransducer:
             total += grown
         return self.states[at], total
 
-    def symbols(self, piece: str) -> array:
-        """Of a piece of text without white space."""
-        found = array("H")
+    def symbols(self, piece: str, found: list[int] | array) -> list[int] | array:
+        """``found`` with those of a piece of text without white space."""
         for word in self.rules.splitter.words(piece):
             if isinstance(word, int):
                 found.append(SPECIAL)
@@ -153,10 +156,12 @@ class CountingTransducer:
                 found[-1] += ENDS
         return found
 
-    def measured(self, piece: str) -> tuple[int, int]:
-        """How many symbols and how many tokens the piece has."""
-        symbols = self.symbols(piece)
-        return len(symbols), self.read(FIRST, symbols)[1]
+    def measured(self, piece: str) -> int:
+        """How many symbols (from bit 32 on) and how many tokens the piece has."""
+        if len(piece) > Recent.LONGEST:
+            return NO_FIT
+        symbols = self.symbols(piece, [])
+        return len(symbols) << 32 | self.read(FIRST, symbols)[1]
 
     def map_of(self, symbols: array, tokens: int) -> StateMap:
         """Of a chunk: ``symbols`` of words that it may cut, and the tokens of its other words."""
@@ -170,21 +175,25 @@ class CountingTransducer:
 
     def maps(self, text: str, length: int) -> Iterator[StateMap]:
         """Of every ``length`` symbols of the text."""
-        cut, tokens, room = array("H"), 0, length
-        for piece in self.rules.splitter.chunks(text):
-            if len(piece) <= Recent.LONGEST:
-                size, n = self.pieces[piece]
-                if size <= room:
-                    room -= size
-                    tokens += n
-                    continue
-            symbols, at = self.symbols(piece), 0
+        pieces = self.rules.splitter.chunks(text)
+        ends = [0, *accumulate(map(self.pieces.__getitem__, pieces))]
+        cut, tokens, room, start = array("H"), 0, length, 0
+        while True:
+            # The pieces from start to here lie within the chunk.
+            here = bisect_left(ends, ends[start] + (room + 1 << 32), start) - 1
+            whole = ends[here] - ends[start]
+            tokens += whole & (1 << 32) - 1
+            room -= whole >> 32
+            if here == len(pieces):
+                break
+            symbols, at = self.symbols(pieces[here], array("H")), 0
             while len(symbols) - at > room:
                 yield self.map_of(cut + symbols[at: at + room], tokens)
                 at += room
                 cut, tokens, room = array("H"), 0, length
             cut += symbols[at:]
             room -= len(symbols) - at
+            start = here + 1
         yield self.map_of(cut, tokens)
 
     def count(self, text: str, length: int = CHUNK) -> int:

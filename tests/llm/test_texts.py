@@ -72,7 +72,7 @@ def test_chunk_maps_compose_in_any_order():
     right = token_counts.composed(a, token_counts.composed(b, c))
     for state in {token_counts.FIRST, a(token_counts.FIRST)[0], b(a(token_counts.FIRST)[0])[0]}:
         assert left(state) == right(state)
-    assert left(token_counts.FIRST) == counter.read(token_counts.FIRST, counter.symbols(text.split()[0])[:300])
+    assert left(token_counts.FIRST) == counter.read(token_counts.FIRST, counter.symbols(text.split()[0], [])[:300])
 
 
 def test_repeated_windows_are_removed_from_all_copies(spark):
