@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from huckline.functions.columns import game_date
-from huckline.session import fresh_workspace, work_table
+from huckline.session import apply_pipeline_conf, fresh_workspace, work_table
 from huckline.sources.lake import MICROSECOND_TIMESTAMPS, read_partitioned, write_partitioned
 
 #: Where a response holds its records: a list or one object under "data", or all of it.
@@ -54,6 +54,7 @@ def ingest_game_payloads(spark: SparkSession, responses: DataFrame, schemas: dic
 
     Returns game_id, entity and n_records: player lines, events of both logs, or 1 for a summary.
     """
+    apply_pipeline_conf(spark)
     target = target or fresh_workspace(spark, "payloads")
     for day, inside in ((start, game_date("game_id") >= F.lit(start)), (end, game_date("game_id") <= F.lit(end))):
         if day is not None:

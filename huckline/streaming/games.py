@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 
 from huckline.plans.lake_jobs import write_facts
 from huckline.plans.pipeline import GamePipeline
-from huckline.session import work_table
+from huckline.session import apply_pipeline_conf, work_table
 from huckline.streaming.states import arrivals
 
 
@@ -55,6 +55,7 @@ def stream_new_games(spark: SparkSession, landing: str, lake: str, checkpoint: s
     With ``available_now`` the query processes what has landed and stops, the
     recurring "pick up newly played games" run; otherwise it keeps running.
     """
+    apply_pipeline_conf(spark)
     schemas = {"game_events": events_schema, "game_summaries": summaries_schema}
     events, summaries = (_ranked(arrivals(spark, f"{landing}/{kind}", schema, files_at_once), kind) for kind, schema in schemas.items())
     current: list[Column] = [F.max(kind).alias(kind) for kind in schemas]

@@ -123,3 +123,10 @@ def test_responses_of_single_games(spark):
     assert stored(SUMMARY).first()["game"]["id"] == 5 and stored(PLAYER_LINES).count() == 3 and (three, EVENT_LOGS) in bad()
     assert (one, PLAYER_LINES, 1) in land(changed[:2], override=True)
     assert stored(SUMMARY).first()["game"]["id"] == 6 and stored(EVENT_LOGS).count() == 1
+
+
+def test_landed_documents_are_read_in_small_batches(spark, sf001):
+    key = "spark.sql.parquet.columnarReaderBatchSize"
+    spark.conf.set(key, "4096")
+    read_table(spark, sf001, "game_events")
+    assert int(spark.conf.get(key)) <= 128
