@@ -1,4 +1,4 @@
-"""The window-function timeline against a sequential model, game by game, on
+"""The library's timeline against a sequential model, game by game, on
 the landed sample tables (including the copy with odd rows)."""
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from huckline.operators.timeline import GameTimeline
 from huckline.sources.tables import current_documents, read_table
 from tests import timeline_model as M
 from tests.conftest import data_root
+from tests.games import EVENTS_SCHEMA, WORKED_AWAY, WORKED_HOME
 
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
@@ -70,3 +71,11 @@ def test_woven_possessions_and_defenders(case):
                 for (s, o), v in m["defenders"].items()}
     assert got_woven == want_woven
     assert got_def == want_def
+
+
+def test_events_are_annotated_without_sorting_them(spark):
+    docs = spark.createDataFrame([("2025-05-01-AAA-BBB", None, WORKED_HOME, WORKED_AWAY)], EVENTS_SCHEMA)
+    annotated = GameTimeline(docs).annotated
+    assert annotated.count() > 0
+    plan = annotated._jdf.queryExecution().executedPlan().toString()
+    assert not any(step in plan for step in ("Window", "Sort ", "Exchange"))

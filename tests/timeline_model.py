@@ -1,6 +1,6 @@
 """A plain sequential model of one game's timeline, written as a loop over the
-two event lists. The library computes the same thing with window functions and
-joins over all games at once; the tests compare the two."""
+two event lists. The library computes the same thing with column expressions over
+all games at once; the tests compare the two."""
 
 from __future__ import annotations
 
