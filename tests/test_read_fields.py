@@ -16,7 +16,7 @@ def _plan(df) -> str:
 
 
 @pytest.mark.parametrize("job", [game_jobs.segment_points_job, game_jobs.game_points_job, game_jobs.segment_possessions_job,
-                                 insight_jobs.win_probability_job])
+                                 game_jobs.weave_possessions_job, insight_jobs.win_probability_job])
 def test_other_event_fields_are_not_read(spark, sf001, job):
     plan = _plan(job(spark, sf001))
     assert "throwerX" not in plan and "puller" not in plan
