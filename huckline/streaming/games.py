@@ -65,6 +65,8 @@ def stream_new_games(spark: SparkSession, landing: str, lake: str, checkpoint: s
         if places.isEmpty():
             return
         pipeline = GamePipeline(*[_read(spark, places, kind, schema) for kind, schema in schemas.items()])
+        # Only current documents were read, so none needs to be chosen by sorting them.
+        pipeline.docs = pipeline.game_events.repartition("game_id")
         try:
             write_facts(pipeline, lake)
         finally:
