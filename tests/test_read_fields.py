@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from huckline.plans import game_jobs, insight_jobs
+from huckline.plans.pipeline import GamePipeline
 
 
 def _plan(df) -> str:
@@ -24,3 +25,9 @@ def test_other_event_fields_are_not_read(spark, sf001, job):
 
 def test_points_are_not_stored_in_between(spark, sf001):
     assert "InMemoryRelation" not in _plan(game_jobs.segment_points_job(spark, sf001))
+
+
+@pytest.mark.parametrize("table, others", [("stints", ["throwerX", "puller", "defender"]), ("pulls", ["throwerX", "lineup", "defender"])])
+def test_fact_tables_read_their_own_fields(spark, sf001, table, others):
+    plan = _plan(getattr(GamePipeline.from_root(spark, sf001, share=False), table))
+    assert not [field for field in others if field in plan]
