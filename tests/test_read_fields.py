@@ -31,3 +31,10 @@ def test_points_are_not_stored_in_between(spark, sf001):
 def test_fact_tables_read_their_own_fields(spark, sf001, table, others):
     plan = _plan(getattr(GamePipeline.from_root(spark, sf001, share=False), table))
     assert not [field for field in others if field in plan]
+
+
+@pytest.mark.parametrize("table", ["throws_full", "stints"])
+def test_events_are_not_shuffled_or_sorted(spark, sf001, table):
+    plan = _plan(getattr(GamePipeline.from_root(spark, sf001, share=False), table))
+    after_counting = plan[:plan.index("MapInArrow")]
+    assert not [step for step in ("Exchange", "Sort", "Window", "Join") if step in after_counting]
