@@ -38,3 +38,10 @@ def test_events_are_not_shuffled_or_sorted(spark, sf001, table):
     plan = _plan(getattr(GamePipeline.from_root(spark, sf001, share=False), table))
     after_counting = plan[:plan.index("MapInArrow")]
     assert not [step for step in ("Exchange", "Sort", "Window", "Join") if step in after_counting]
+
+
+@pytest.mark.parametrize("job", [insight_jobs.throw_totals_cube_job, insight_jobs.team_red_zone_job])
+def test_throws_that_are_read_once_are_not_stored(spark, sf001, job):
+    spark.catalog.clearCache()
+    # A stored table has all its columns, also those that the job doesn't need.
+    assert "is_hockey_assist" not in _plan(job(spark, sf001))
